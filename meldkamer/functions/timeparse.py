@@ -3,7 +3,7 @@
 Incident times are written day first (``15-01-2025 08:05:09``), with one or
 two digits for day, month, hour, minute and second, four for the year, and
 any run of white space between date and time.  Parsing checks that shape with
-a regular expression and builds the value with ``try_make_timestamp_ntz``, so
+a regular expression and then parses the value with a strict pattern, so
 impossible values (31 April, 24:00:00) give null and no zone ever applies.
 """
 
@@ -41,23 +41,27 @@ def _valid_ntz(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Colum
     )
 
 
-def parse_dayfirst_timestamp(raw: Column) -> Column:
-    """Day-first incident time text to ``timestamp_ntz``; blank or invalid gives null."""
-    text = strip_text(raw)
-    p = _DAYFIRST_TS
+def parse_stripped_timestamp(text: Column) -> Column:
+    """Day-first time text that is already stripped to ``timestamp_ntz``, else null.
+
+    The shape check guards the pattern parser (which would accept, say, five
+    year digits); the parser then rejects impossible dates and times.  Runs of
+    white space are collapsed to the single space the pattern expects.  The
+    session zone is UTC (see ``session.configure``), so the value keeps its
+    wall-clock reading.
+    """
+    normalized = F.regexp_replace(text, r"(?U)\s+", " ")
     return F.when(
-        text.rlike(p),
-        _valid_ntz(
-            _part(text, p, 3),
-            _part(text, p, 2),
-            _part(text, p, 1),
-            _part(text, p, 4),
-            _part(text, p, 5),
-            _part(text, p, 6),
-        ),
+        text.rlike(_DAYFIRST_TS),
+        F.try_to_timestamp(normalized, F.lit("d-M-yyyy H:m:s")).cast("timestamp_ntz"),
     )
 
 
+def parse_dayfirst_timestamp(raw: Column) -> Column:
+    """Day-first incident time text to ``timestamp_ntz``; blank or invalid gives null."""
+    return parse_stripped_timestamp(strip_text(raw))
+
+
 def parse_run_date(text: Column) -> Column:
     """A run's start-date argument to a date: the first matching format wins."""
     candidates = []

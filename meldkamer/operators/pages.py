@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meldkamer.functions.text import strip_text
-from meldkamer.functions.timeparse import parse_dayfirst_timestamp
+from meldkamer.functions.timeparse import parse_stripped_timestamp
 from meldkamer.sources.html_rows import page_rows
 
 PAGE_COLUMNS = ("run_id", "page_no", "fetched_at")
@@ -48,78 +48,140 @@ def _clean_rows(rows: Column) -> Column:
     )
 
 
+# The lambdas below refer only to their own arguments, never to another column
+# of the row: Catalyst inlines array columns into expressions that use them,
+# and an outer reference inside a lambda would be re-evaluated per element.
+
+
 def _main_table_rows(rows: Column) -> Column:
     """Rows of the first table that holds a four-cell row with a classed cell."""
     candidates = F.filter(rows, lambda r: (F.size(r["cells"]) == 4) & r["has_class"])
     main_idx = F.array_min(F.transform(candidates, lambda r: r["table_idx"]))
-    return F.filter(rows, lambda r: r["table_idx"] == main_idx)
+    paired = F.arrays_zip(rows.alias("r"), F.array_repeat(main_idx, F.size(rows)).alias("m"))
+    return F.transform(
+        F.filter(paired, lambda z: z["r"]["table_idx"] == z["m"]), lambda z: z["r"]
+    )
 
 
-def _row_kind(cells: Column) -> Column:
+def _row_kind(r: Column) -> Column:
+    cells = r["cells"]
     n = F.size(cells)
     first_blank = F.forall(F.slice(cells, 1, n - 1), lambda c: c == "")
     return (
-        F.when((n == 4) & parse_dayfirst_timestamp(F.get(cells, 0)).isNotNull(), F.lit("header"))
+        F.when(r["ts"].isNotNull(), F.lit("header"))
         .when(((n == 3) | (n == 4)) & first_blank, F.lit("detail"))
         .otherwise(F.lit("other"))
     )
 
 
 def _classified(main: Column) -> Column:
-    return F.transform(main, lambda r: r.withField("kind", _row_kind(r["cells"])))
+    with_ts = F.transform(
+        main,
+        lambda r: r.withField(
+            "ts",
+            F.when(F.size(r["cells"]) == 4, parse_stripped_timestamp(F.get(r["cells"], 0))),
+        ),
+    )
+    return F.transform(with_ts, lambda r: r.withField("kind", _row_kind(r)))
 
 
 def _last_cell(r: Column) -> Column:
     return F.element_at(r["cells"], -1)
 
 
-def _incidents(main: Column, kinds: Column) -> Column:
-    """One struct per header row, with the detail lines of the run below it."""
-    n = F.size(main)
+INCIDENT_TYPE = (
+    "struct<row_idx:int,raw_timestamp:string,timestamp:timestamp_ntz,service_type:string,"
+    "region:string,message:string,details:array<string>>"
+)
 
-    def run_end(i: Column) -> Column:
-        breaks = F.filter(
-            F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-            lambda j: (j > i) & (j < n) & (F.get(kinds, j) != "detail"),
-        )
-        return F.coalesce(F.array_min(breaks), n)
 
-    def incident(r: Column, i: Column) -> Column:
-        run = F.slice(main, i + 2, F.greatest(run_end(i) - i - 1, F.lit(0)))
-        lines = F.transform(
-            F.filter(run, lambda d: _last_cell(d) != ""), lambda d: _last_cell(d)
-        )
+def _incidents(main: Column) -> Column:
+    """One struct per header row, with the detail lines of the run below it.
+
+    A single left-to-right pass: a header opens an incident, a non-blank
+    detail row adds its last cell to the open incident, an ``other`` row
+    closes it.
+    """
+
+    def step(acc: Column, r: Column) -> Column:
         cells = r["cells"]
-        return F.struct(
+        incs = acc["incs"]
+        opened = F.struct(
             r["row_idx"].alias("row_idx"),
             F.get(cells, 0).alias("raw_timestamp"),
-            parse_dayfirst_timestamp(F.get(cells, 0)).alias("timestamp"),
+            r["ts"].alias("timestamp"),
             F.get(cells, 1).alias("service_type"),
             F.get(cells, 2).alias("region"),
             F.get(cells, 3).alias("message"),
-            lines.alias("details"),
-            r["kind"].alias("kind"),
+            F.array().cast("array<string>").alias("details"),
+        )
+        last = F.element_at(incs, -1)
+        grown = F.concat(
+            F.slice(incs, 1, F.size(incs) - 1),
+            F.array(last.withField("details", F.concat(last["details"], F.array(_last_cell(r))))),
+        )
+        kind = r["kind"]
+        return (
+            F.when(kind == "header", F.struct(F.concat(incs, F.array(opened)).alias("incs"), F.lit(True).alias("open")))
+            .when(
+                (kind == "detail") & acc["open"] & (_last_cell(r) != ""),
+                F.struct(grown.alias("incs"), F.lit(True).alias("open")),
+            )
+            .when(kind == "detail", acc)
+            .otherwise(F.struct(incs.alias("incs"), F.lit(False).alias("open")))
         )
 
-    every = F.transform(main, incident)
-    return F.transform(
-        F.filter(every, lambda x: x["kind"] == "header"), lambda x: x.dropFields("kind")
+    start = F.struct(
+        F.array().cast(f"array<{INCIDENT_TYPE}>").alias("incs"), F.lit(False).alias("open")
     )
+    return F.aggregate(main, start, step, lambda acc: acc["incs"])
+
+
+def _orphan_details(main: Column) -> Column:
+    """Non-blank detail rows not owned by a header: one left-to-right pass."""
+
+    def step(acc: Column, r: Column) -> Column:
+        kind = r["kind"]
+        line = _last_cell(r)
+        orphan = F.struct(r["row_idx"].alias("row_idx"), line.alias("line"))
+        return (
+            F.when(kind == "header", F.struct(acc["lost"].alias("lost"), F.lit(True).alias("owned")))
+            .when(
+                (kind == "detail") & ~acc["owned"] & (line != ""),
+                F.struct(F.concat(acc["lost"], F.array(orphan)).alias("lost"), F.lit(False).alias("owned")),
+            )
+            .when(kind == "detail", acc)
+            .otherwise(F.struct(acc["lost"].alias("lost"), F.lit(False).alias("owned")))
+        )
+
+    start = F.struct(
+        F.array().cast("array<struct<row_idx:int,line:string>>").alias("lost"), F.lit(False).alias("owned")
+    )
+    return F.aggregate(main, start, step, lambda acc: acc["lost"])
 
 
 def parse_pages(listing_pages: DataFrame) -> DataFrame:
-    """Per input page: raw rows, cleaned rows, classified main-table rows, incidents."""
+    """Per input page: raw rows, classified main-table rows, and parsed incidents.
+
+    ``main`` and ``incidents`` are computed from the tokenized array in the same
+    task; select only the columns a job needs so the others are pruned.
+    """
     tokenized = tokenize_pages(listing_pages)
-    staged = (
-        tokenized.withColumn("clean", _clean_rows(F.col("rows")))
-        .withColumn("main", _classified(_main_table_rows(F.col("clean"))))
-        .withColumn("kinds", F.transform("main", lambda r: r["kind"]))
-    )
-    return staged.withColumn("incidents", _incidents(F.col("main"), F.col("kinds")))
+    # Cell counts and classes do not change when cells are stripped, so the
+    # main table is chosen on the raw rows and only its rows are cleaned.
+    main = _classified(_clean_rows(_main_table_rows(F.col("rows"))))
+    staged = tokenized.withColumn("main", main)
+    return staged.withColumn("incidents", _incidents(F.col("main")))
 
 
 def _explode_rows(pages: DataFrame, column: str) -> DataFrame:
-    return pages.select(*PAGE_COLUMNS, F.explode(column).alias("r")).select(*PAGE_COLUMNS, "r.*")
+    # explode_outer keeps Catalyst from copying the array expression into an
+    # inferred "non-empty" filter, which would evaluate the page grammar twice.
+    return (
+        pages.select(*PAGE_COLUMNS, F.explode_outer(column).alias("r"))
+        .where(F.col("r").isNotNull())
+        .select(*PAGE_COLUMNS, "r.*")
+    )
 
 
 def extract_table_rows(listing_pages: DataFrame) -> DataFrame:
@@ -179,24 +241,9 @@ def rejected_header_rows(parsed: DataFrame) -> DataFrame:
 
 def lost_detail_rows(parsed: DataFrame) -> DataFrame:
     """Non-blank detail rows that no header owns (page top, or after an ``other`` row)."""
-    main = F.col("main")
-    kinds = F.col("kinds")
-
-    def owner_is_header(i: Column) -> Column:
-        earlier = F.filter(F.sequence(F.lit(0), F.greatest(i, F.lit(0))), lambda j: (j < i) & (F.get(kinds, j) != "detail"))
-        last_break = F.array_max(earlier)
-        return F.coalesce(F.get(kinds, last_break) == "header", F.lit(False))
-
-    flagged = F.transform(
-        main,
-        lambda r, i: F.struct(
-            r["row_idx"].alias("row_idx"),
-            _last_cell(r).alias("line"),
-            ((r["kind"] == "detail") & (_last_cell(r) != "") & ~owner_is_header(i)).alias("lost"),
-        ),
-    )
     return (
-        parsed.select("run_id", "page_no", F.explode(F.filter(flagged, lambda x: x["lost"])).alias("r"))
+        parsed.select("run_id", "page_no", F.explode_outer(_orphan_details(F.col("main"))).alias("r"))
+        .where(F.col("r").isNotNull())
         .select("run_id", "page_no", "r.row_idx", "r.line")
     )
 

@@ -297,3 +297,50 @@ SELECT id, CAST("timestamp" AS DATE) AS day, CAST(hour("timestamp") AS INTEGER)
        strftime("timestamp", '%H:00') AS hour_label, strftime("timestamp", '%B %d, %Y') AS long_date
 FROM incidents
 """
+
+
+_SPINE_SQL = """
+d AS (SELECT CAST("timestamp" AS DATE) AS day, * FROM incidents),
+spine AS (SELECT CAST(unnest(generate_series((SELECT min(day) FROM d), (SELECT max(day) FROM d), INTERVAL 1 DAY)) AS DATE) AS day),
+svc AS (SELECT unnest(['Ambulance', 'Politie', 'Brandweer']) AS service_type)"""
+
+SERVICE_TREND_SQL = f"""
+WITH {_SPINE_SQL},
+c AS (SELECT day, service_type, COUNT(*) AS n FROM d GROUP BY 1, 2),
+g AS (
+  SELECT s.day, v.service_type, COALESCE(c.n, 0) AS count,
+         COALESCE((SELECT SUM(c2.n) FROM c c2 WHERE c2.service_type = v.service_type
+                   AND c2.day >= s.day - 7 AND c2.day < s.day), 0) AS previous_count
+  FROM spine s CROSS JOIN svc v LEFT JOIN c ON c.day = s.day AND c.service_type = v.service_type),
+p AS (SELECT *, (CAST(count AS DOUBLE) - base) / base * 100.0 AS pct
+      FROM (SELECT *, CASE WHEN previous_count > 0 THEN CAST(previous_count AS DOUBLE) / 7.0 ELSE 1.0 END AS base FROM g))
+SELECT day, service_type, CAST(count AS BIGINT) AS count, CAST(previous_count AS BIGINT) AS previous_count,
+       CASE WHEN pct = 0 THEN 'Stable'
+            WHEN pct > 0 THEN '+' || CAST(CAST(round_even(abs(pct), 0) AS BIGINT) AS VARCHAR) || '%'
+            ELSE '-' || CAST(CAST(round_even(abs(pct), 0) AS BIGINT) AS VARCHAR) || '%' END AS trend
+FROM p
+"""
+
+HOURLY_TIMELINE_SQL = f"""
+WITH {_SPINE_SQL},
+h AS (SELECT unnest(range(0, 24)) AS hour),
+c AS (SELECT day, service_type, hour("timestamp") AS hour, COUNT(*) AS n FROM d GROUP BY 1, 2, 3)
+SELECT s.day, v.service_type, lpad(CAST(h.hour AS VARCHAR), 2, '0') || ':00' AS hour_label,
+       CAST(COALESCE(c.n, 0) AS BIGINT) AS count
+FROM spine s CROSS JOIN svc v CROSS JOIN h
+LEFT JOIN c ON c.day = s.day AND c.service_type = v.service_type AND c.hour = h.hour
+"""
+
+DAILY_SERIES_SQL = f"""
+WITH {_SPINE_SQL},
+k AS (SELECT unnest(range(0, 8)) AS back),
+a AS (SELECT day, COUNT(*) AS n,
+             SUM(CASE WHEN service_type = 'Ambulance' THEN 1 ELSE 0 END) AS amb,
+             SUM(CASE WHEN service_type = 'Politie' THEN 1 ELSE 0 END) AS pol,
+             SUM(CASE WHEN service_type = 'Brandweer' THEN 1 ELSE 0 END) AS fire
+      FROM d GROUP BY 1)
+SELECT s.day, CAST(s.day - CAST(k.back AS INTEGER) AS DATE) AS date, CAST(COALESCE(a.n, 0) AS BIGINT) AS count,
+       CAST(a.amb AS BIGINT) AS ambulance_count, CAST(a.pol AS BIGINT) AS police_count,
+       CAST(a.fire AS BIGINT) AS fire_count
+FROM spine s CROSS JOIN k LEFT JOIN a ON a.day = s.day - CAST(k.back AS INTEGER)
+"""
