@@ -41,7 +41,7 @@ _STRINGS = T.ArrayType(T.StringType())
 
 
 def _date_of(text: str):
-    return F.try_to_date(F.col(text), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.col(text), "yyyy-MM-dd")
 
 
 def _children(children: DataFrame, parents: DataFrame, payload, name: str) -> DataFrame:
