@@ -32,14 +32,17 @@ def input_pages(listing_pages: DataFrame) -> DataFrame:
     return listing_pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
-def tokenize_pages(listing_pages: DataFrame) -> DataFrame:
+def tokenize_pages(listing_pages: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Input pages as ``(run_id, page_no, fetched_at, http_status, rows)``, copies once.
 
     Identical copies of a page share ``(run_id, page_no)``.  They are dropped
     after tokenizing, so the shuffle moves cell text rather than markup, and
     the map-side partial aggregate keeps one copy per task before it.
+    Streaming jobs pass ``drop_copies=False`` and deduplicate in their own
+    stateful step.
     """
-    return page_rows(input_pages(listing_pages)).dropDuplicates(["run_id", "page_no"])
+    tokenized = page_rows(input_pages(listing_pages))
+    return tokenized.dropDuplicates(["run_id", "page_no"]) if drop_copies else tokenized
 
 
 def _clean_rows(rows: Column) -> Column:
@@ -160,13 +163,13 @@ def _orphan_details(main: Column) -> Column:
     return F.aggregate(main, start, step, lambda acc: acc["lost"])
 
 
-def parse_pages(listing_pages: DataFrame) -> DataFrame:
+def parse_pages(listing_pages: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Per input page: raw rows, classified main-table rows, and parsed incidents.
 
     ``main`` and ``incidents`` are computed from the tokenized array in the same
     task; select only the columns a job needs so the others are pruned.
     """
-    tokenized = tokenize_pages(listing_pages)
+    tokenized = tokenize_pages(listing_pages, drop_copies)
     # Cell counts and classes do not change when cells are stripped, so the
     # main table is chosen on the raw rows and only its rows are cleaned.
     main = _classified(_clean_rows(_main_table_rows(F.col("rows"))))
