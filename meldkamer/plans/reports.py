@@ -232,3 +232,10 @@ def pending_analysis_days(spark: SparkSession, tables_dir: str, force: bool = Fa
 def analysis_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     incidents = _incidents(spark, tables_dir)
     return A.analysis_staleness(incidents, S.read_incident_analysis(spark, tables_dir))
+
+
+def dashboard(spark: SparkSession, tables_dir: str, region: str | None = None) -> DataFrame:
+    """The dashboard row of every day (filter on ``day`` for one day's view)."""
+    from meldkamer.operators.dashboard import dashboard as build
+
+    return build(_incidents(spark, tables_dir), read_stored_analyses(spark, tables_dir), region)

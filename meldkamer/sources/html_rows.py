@@ -172,9 +172,23 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over all cores when the scan yields fewer splits than cores.
+
+    Tokenizing costs far more than reading, so a small landed file (one
+    Parquet row group is one split) would otherwise be parsed by one task.
+    Large inputs already have many splits and are left as they are.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores)
+
+
 def page_rows(pages: DataFrame) -> DataFrame:
     """One row per page with the array of its table rows (raw cell text)."""
     ship_package(pages.sparkSession)
-    return pages.select("run_id", "page_no", "fetched_at", "http_status", "html").mapInArrow(
-        _tokenize_batches, PAGE_ROWS_SCHEMA
-    )
+    columns = pages.select("run_id", "page_no", "fetched_at", "http_status", "html")
+    return _spread(columns).mapInArrow(_tokenize_batches, PAGE_ROWS_SCHEMA)

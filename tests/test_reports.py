@@ -214,3 +214,21 @@ def test_matches_sql_restatement(spark, data_root, name, job, sql, folder):
     expected = sorted((_norm(tuple(r)) for r in cur.fetchall()), key=repr)
     got = sorted((_norm(tuple(r)) for r in df.collect()), key=repr)
     assert got == expected
+
+
+def test_dashboard_row(spark, edge):
+    from meldkamer.operators.analyses import STORED_ANALYSIS_SCHEMA
+    from meldkamer.operators.dashboard import dashboard
+
+    empty = spark.createDataFrame([], STORED_ANALYSIS_SCHEMA)
+    row = dashboard(edge, empty).where(F.col("day") == D).first()
+    assert row["total_incidents"] == 3
+    assert (row["ambulance"]["count"], row["ambulance"]["trend"]) == (1, "+600%")
+    assert (row["fire"]["count"], row["fire"]["trend"]) == (0, "-100%")
+    assert sum(sum(h.values()) for h in row["timeline"].values()) == 2
+    assert len(row["timeline"]["Politie"]) == 24
+    assert row["category_breakdown"] == {"Ambulance": 1, "Overig": 1, "Politie": 1}
+    assert [h["location"] for h in row["hotspots"]] == ["Drenthe", "Twente", "Utrecht"]
+    assert [p["date"] for p in row["trend_data"]][0] == "2024-01-08" and len(row["trend_data"]) == 8
+    assert row["analysis"] is None
+    assert dashboard(edge, empty).count() == R.daily_totals(edge).agg(F.datediff(F.max("day"), F.min("day"))).first()[0] + 1
