@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from meldkamer.operators.analyses import AnalysisStore, pending_analysis_days
 from meldkamer.operators.profiles import day_stats, service_clusters
-from meldkamer.session import fresh_folder
+from meldkamer.session import filesystem_for, fresh_folder
 from meldkamer.sources.html_rows import ship_package
 
 Analyzer = Callable[[str, dict], dict]
@@ -103,12 +103,7 @@ class CallJournal:
         self.root = root.rstrip("/")
 
     def _fs(self):
-        from pyarrow import fs as pafs
-
-        if "://" in self.root and not self.root.startswith("file:"):
-            filesystem, path = pafs.FileSystem.from_uri(self.root)
-            return filesystem, path
-        return pafs.LocalFileSystem(), self.root.removeprefix("file:")
+        return filesystem_for(self.root)
 
     @staticmethod
     def _name(key: str) -> str:

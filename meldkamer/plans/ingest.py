@@ -14,6 +14,13 @@ from meldkamer.session import configure, fresh_folder
 from meldkamer.sources import tables as S
 
 
+def _write(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the checkpoint root and read it back."""
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return S.read_listing_pages(spark, tables_dir)
@@ -100,8 +107,21 @@ def approx_feed_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     return AU.approx_feed_latency_quantiles(_parsed(spark, tables_dir))
 
 
+def _parsed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed pages written once below the checkpoint root, for jobs that read them often.
+
+    Jobs that combine several views of the same pages (per-page counts, run
+    stop pages, first arrivals) read this table instead of re-deriving the
+    page grammar in every branch of their plan.
+    """
+    return _write(
+        _parsed(spark, tables_dir).select(*PG.PAGE_COLUMNS, "http_status", "main", "incidents"),
+        "parsed-pages",
+    )
+
+
 def _planned_appends(spark: SparkSession, tables_dir: str):
-    parsed = _parsed(spark, tables_dir)
+    parsed = _parsed_table(spark, tables_dir)
     runs = S.read_crawl_runs(spark, tables_dir)
     appended = IN.new_incidents(parsed, runs, S.read_incidents(spark, tables_dir))
     return parsed, runs, appended
@@ -128,12 +148,6 @@ class IngestResult:
         return IN.run_totals(self.summary)
 
 
-def _write(df: DataFrame, purpose: str) -> DataFrame:
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def ingest_pages(
     listing_pages: DataFrame, crawl_runs: DataFrame, store: IncidentStore
 ) -> IngestResult:

@@ -37,3 +37,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/meldkamer/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def filesystem_for(path: str):
+    """A ``pyarrow`` filesystem and in-filesystem path for a local or remote folder."""
+    from pyarrow import fs as pafs
+
+    if "://" in path and not path.startswith("file:"):
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")

@@ -15,8 +15,8 @@ Spark expressions over the array.
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
 import zipfile
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -24,6 +24,8 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from meldkamer.session import filesystem_for, fresh_folder
+
 ROW_TYPE = "struct<table_idx:int,row_idx:int,cells:array<string>,has_class:boolean>"
 PAGE_ROWS_SCHEMA = (
     "run_id bigint, page_no int, fetched_at timestamp_ntz, http_status int, "
@@ -161,13 +163,19 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     root = os.path.dirname(pkg_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="meldkamer-py-"), "meldkamer.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for folder, _dirs, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
+    # Staged in the shared checkpoint folder, which every node can read.
+    archive = f"{fresh_folder(spark, 'python-package')}/meldkamer.zip"
+    filesystem, path = filesystem_for(archive)
+    filesystem.create_dir(os.path.dirname(path), recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
     sc.addPyFile(archive)
     _SHIPPED.add(key)
 
