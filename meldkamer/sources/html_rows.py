@@ -1,8 +1,8 @@
 """Table rows of landed HTML pages.
 
-A listing page is tokenized with the standard library's ``html.parser``, run
-on executors through ``mapInArrow`` so pages move between the JVM and Python
-as Arrow batches.  The tokenizer is lenient the way browsers and lxml are:
+A listing page is tokenized by one regular-expression pass over its markup,
+run on executors through ``mapInArrow`` so pages move between the JVM and
+Python as Arrow batches.  The tokenizer is lenient the way browsers and lxml are:
 a new cell closes the open cell, a new row closes the open row, and elements
 left open end with the document.  Tables, rows and cells are collected among
 *all* descendants, so a row inside a nested table belongs to every table that
@@ -19,7 +19,8 @@ import io
 import os
 import zipfile
 from collections.abc import Iterator
-from html.parser import HTMLParser
+import re
+from html import unescape as html_unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,12 +44,36 @@ _ARROW_ROW = pa.struct(
 
 _CELL_TAGS = ("td", "th")
 
+# One pass over the markup: comments, declarations and processing
+# instructions are skipped; script and style bodies are raw text; any other
+# '<' followed by a letter opens or closes a tag.  Attribute values may be
+# quoted and contain '>'.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <!\[CDATA\[.*?(?:\]\]>|\Z)
+      | <[!?][^>]*>?
+      | <(?P<raw>script|style)\b(?:"[^"]*"|'[^']*'|[^'">])*>(?P<rawtext>.*?)(?:</(?P=raw)\s*>|\Z)
+      | <(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:"[^"]*"|'[^']*'|[^'">])*)>
+    """,
+    re.S | re.I | re.X,
+)
+_CLASS_ATTR = re.compile(
+    r"""(?:^|[\s/])class\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I
+)
+
+
+def _has_class(attrs: str) -> bool:
+    for m in _CLASS_ATTR.finditer(attrs):
+        value = next((g for g in m.groups() if g is not None), None)
+        if value and html_unescape(value):
+            return True
+    return False
+
 
-class _TableRows(HTMLParser):
+class _TableRows:
     """Collects every table's ``tr`` descendants and their ``td`` descendants."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         # Open table-structure elements, outermost first: (tag, payload).
         self.stack: list[tuple[str, object]] = []
         self.tables: list[list[dict]] = []
@@ -74,7 +99,7 @@ class _TableRows(HTMLParser):
                 del self.stack[i:]
                 return
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, attrs: str) -> None:
         if tag == "table":
             rows: list[dict] = []
             self.tables.append(rows)
@@ -90,14 +115,14 @@ class _TableRows(HTMLParser):
             self._close_from(_CELL_TAGS)
             cell: list[str] = []
             if tag == "td":
-                classed = any(name == "class" and value for name, value in attrs)
+                classed = _has_class(attrs)
                 for kind, payload in self.stack:
                     if kind == "tr":
                         payload["cells"].append(cell)
                         payload["has_class"] = payload["has_class"] or classed
             self.stack.append((tag, cell))
 
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         if tag == "table":
             self._close_innermost(("table",))
         elif tag == "tr":
@@ -105,21 +130,45 @@ class _TableRows(HTMLParser):
         elif tag in _CELL_TAGS:
             self._close_innermost(_CELL_TAGS)
 
-    def handle_data(self, data):
+    def data(self, text: str) -> None:
+        if not text:
+            return
         for kind, payload in self.stack:
             if kind == "td":
-                payload.append(data)
+                payload.append(text)
+
+    def feed(self, markup: str) -> None:
+        pos = 0
+        for m in _TOKEN.finditer(markup):
+            if m.start() > pos:
+                self.data(html_unescape(markup[pos : m.start()]))
+            pos = m.end()
+            if m.group("raw"):
+                self.data(m.group("rawtext"))
+                continue
+            tag = m.group("tag")
+            if tag is None:
+                continue
+            tag = tag.lower()
+            if m.group("end"):
+                self.end(tag)
+                continue
+            attrs = m.group("attrs")
+            self.start(tag, attrs)
+            if attrs.rstrip().endswith("/"):
+                self.end(tag)
+        if pos < len(markup):
+            self.data(html_unescape(markup[pos:]))
 
 
 def table_rows(html: str | None) -> list[dict]:
     """All ``(table, tr)`` rows of one page, in table order then document order."""
     if not html:
         return []
-    parser = _TableRows()
-    parser.feed(html)
-    parser.close()
+    collector = _TableRows()
+    collector.feed(html)
     out = []
-    for t_idx, rows in enumerate(parser.tables):
+    for t_idx, rows in enumerate(collector.tables):
         for r_idx, row in enumerate(rows):
             out.append(
                 {
