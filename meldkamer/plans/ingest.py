@@ -184,14 +184,26 @@ def ingest_listing_pages(spark: SparkSession, tables_dir: str, append_path: str
     return result.appended.select(*KEY, "details", "raw_timestamp", "day")
 
 
-def scheduled_ingest(spark: SparkSession, landing_dir: str, tables_dir: str, append_path: str) -> DataFrame:
-    """Entry point for a scheduler: ingest newly landed pages and report per-run totals.
-
-    ``landing_dir`` holds the landed ``listing_pages`` and ``crawl_runs``
-    tables, ``tables_dir`` the stored incidents, ``append_path`` the folder
-    that receives new rows.
+def scheduled_ingest(
+    spark: SparkSession, landing_dir: str, tables_dir: str, append_path: str, work_path: str
+) -> DataFrame:
+    """Entry point for a scheduler: ingest the pages landed since the last run.
+
+    ``landing_dir`` receives landed ``listing_pages`` files and holds
+    ``crawl_runs``; ``tables_dir`` the stored incidents; ``append_path`` the
+    folder that receives new rows; ``work_path`` the checkpoint and state of
+    this ingest.  The run drains the page stream once (``availableNow``), so
+    the checkpoint remembers which page files were done and a stopped run
+    resumes where it left off.  Returns the incidents processed and stored per
+    micro-batch of this run.
     """
+    from meldkamer.streaming.ingest import StreamIngest, start_stream_ingest
+    from meldkamer.streaming.sources import stream_listing_pages
+
     configure(spark)
     store = IncidentStore(spark, tables_dir, append_path)
-    result = ingest_pages(S.read_listing_pages(spark, landing_dir), S.read_crawl_runs(spark, landing_dir), store)
-    return result.run_totals().orderBy(F.col("run_id"))
+    job = StreamIngest(store, S.read_crawl_runs(spark, landing_dir), f"{work_path}/state")
+    pages = stream_listing_pages(spark, landing_dir, glob="listing_pages*.parquet")
+    query = start_stream_ingest(pages, job, f"{work_path}/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    return job.batch_counts(spark).orderBy(F.col("batch_id"))

@@ -121,3 +121,25 @@ def test_short_page_alerts_report_each_page_once(spark, tmp_path):
     q.awaitTermination()
     got = sorted((r["run_id"], r["page_no"], r["n_incidents"], r["problem"]) for r in spark.read.parquet(out).collect())
     assert got == [(100, 1, 1, "short_first_page"), (105, 1, 2, "short_first_page")]
+
+
+def test_scheduled_ingest_processes_only_new_files(spark, tmp_path):
+    from meldkamer.plans.ingest import scheduled_ingest
+    from meldkamer.sources.tables import CRAWL_RUNS_SCHEMA
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    runs = [(100 + n, dt.datetime(2024, 1, 15, 12, 30), "days", 30, None) for n in range(4)]
+    spark.createDataFrame(runs, CRAWL_RUNS_SCHEMA).write.parquet(str(landing / "crawl_runs.parquet"))
+    args = (str(landing), str(tmp_path / "tables"), str(tmp_path / "appended"), str(tmp_path / "work"))
+    for n in range(2):
+        table = pa.Table.from_pylist(
+            [dict(zip(PAGE_ARROW.names, (100 + n, 1, dt.datetime(2024, 1, 15, 12, 30 + n), 200, render_page(BATCHES[n]))))],
+            schema=PAGE_ARROW,
+        )
+        pq.write_table(table, str(landing / f"listing_pages-{n}.parquet"))
+        counts = scheduled_ingest(spark, *args).collect()
+        assert [(r["processed"], r["new"]) for r in counts][-1] == (1, 1)
+        assert len(counts) == n + 1
+    stored = spark.read.parquet(str(tmp_path / "appended")).collect()
+    assert sorted(r["message"] for r in stored) == ["melding A", "melding B"]
