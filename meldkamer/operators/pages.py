@@ -173,7 +173,8 @@ def parse_pages(listing_pages: DataFrame, drop_copies: bool = True) -> DataFrame
     # Cell counts and classes do not change when cells are stripped, so the
     # main table is chosen on the raw rows and only its rows are cleaned.
     main = _classified(_clean_rows(_main_table_rows(F.col("rows"))))
-    staged = tokenized.withColumn("main", main)
+    has_table = F.exists("rows", lambda r: (F.size(r["cells"]) == 4) & r["has_class"])
+    staged = tokenized.withColumn("main", main).withColumn("has_table", has_table)
     return staged.withColumn("incidents", _incidents(F.col("main")))
 
 
@@ -258,7 +259,7 @@ def page_summary(parsed: DataFrame) -> DataFrame:
     """Per input page: whether a main table was found, incident count, oldest incident."""
     return parsed.select(
         *PAGE_COLUMNS,
-        (F.size("main") > 0).alias("has_table"),
+        "has_table",
         F.size("incidents").cast("bigint").alias("n_incidents"),
         F.array_min(F.transform("incidents", lambda x: x["timestamp"])).alias("oldest"),
     )

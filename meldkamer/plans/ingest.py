@@ -115,7 +115,7 @@ def _parsed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     page grammar in every branch of their plan.
     """
     return _write(
-        _parsed(spark, tables_dir).select(*PG.PAGE_COLUMNS, "http_status", "main", "incidents"),
+        _parsed(spark, tables_dir).select(*PG.PAGE_COLUMNS, "http_status", "has_table", "incidents"),
         "parsed-pages",
     )
 
@@ -161,7 +161,7 @@ def ingest_pages(
     spark = listing_pages.sparkSession
     configure(spark)
     parsed = _write(
-        PG.parse_pages(listing_pages).select(*PG.PAGE_COLUMNS, "http_status", "main", "incidents"),
+        PG.parse_pages(listing_pages).select(*PG.PAGE_COLUMNS, "http_status", "has_table", "incidents"),
         "parsed-pages",
     )
     incidents = PG.assemble_incidents(parsed)

@@ -48,7 +48,7 @@ class StreamIngest:
         configure(spark)
         parsed_path = f"{self.work_path}/batches/{batch_id}/parsed"
         batch.transform(PG.parse_pages).select(
-            *PG.PAGE_COLUMNS, "http_status", "main", "incidents"
+            *PG.PAGE_COLUMNS, "http_status", "has_table", "incidents"
         ).write.mode("overwrite").parquet(parsed_path)
         parsed = spark.read.parquet(parsed_path)
 
