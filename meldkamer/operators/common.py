@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The three services the dashboard reports, as stored in the feed.
@@ -68,3 +68,35 @@ def day_spine(incidents: DataFrame) -> DataFrame:
 
 def services_column() -> Column:
     return F.array(*[F.lit(s) for s in MAIN_SERVICES])
+
+
+def running_total(
+    df: DataFrame, keys: list[str], order: str, value: str, out: str, how: str = "sum", block: int = 4096
+) -> DataFrame:
+    """Running sum or max of ``value`` per ``keys`` in ``order`` (an integer column).
+
+    Computed in two levels so no window holds more than ``block`` rows: a
+    running total within fixed blocks of ``order``, plus the total of all
+    earlier blocks, taken from a small per-block aggregate.  A key with a
+    huge number of rows is thus spread over many tasks.
+    """
+    agg = F.sum if how == "sum" else F.max
+    bucket = F.floor(F.col(order) / F.lit(block))
+    staged = df.withColumn("_block", bucket)
+    inside = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumn("_within", agg(value).over(inside))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        staged.groupBy(*keys, "_block")
+        .agg(agg(value).alias("_total"))
+        .withColumn("_before", agg("_total").over(earlier))
+        .drop("_total")
+    )
+    combined = (
+        F.col("_within") + F.coalesce(F.col("_before"), F.lit(0))
+        if how == "sum"
+        else F.greatest(F.col("_within"), F.coalesce(F.col("_before"), F.col("_within")))
+    )
+    return staged.join(offsets, [*keys, "_block"], "left").withColumn(out, combined).drop(
+        "_block", "_within", "_before"
+    )
