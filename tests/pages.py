@@ -1,4 +1,7 @@
-"""Builders for small listing pages and incident rows used by the tests."""
+"""Builders for small listing pages and incident rows used by the tests.
+
+Every page, incident and message built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """The table-row tokenizer restated on the standard library's HTML parser.
 
 The production tokenizer is a single regular-expression pass; this slower
-restatement on ``html.parser`` is the reference it must agree with.
+restatement on ``html.parser`` is what it must agree with.
 """
 
 from html.parser import HTMLParser
@@ -14,7 +14,7 @@ from meldkamer.sources.html_rows import table_rows
 _CELL_TAGS = ("td", "th")
 
 
-class _ReferenceRows(HTMLParser):
+class _StdlibRows(HTMLParser):
     """Collects every table's ``tr`` descendants and their ``td`` descendants."""
 
     def __init__(self) -> None:
@@ -81,11 +81,11 @@ class _ReferenceRows(HTMLParser):
                 payload.append(data)
 
 
-def reference_table_rows(html: str | None) -> list[dict]:
+def stdlib_table_rows(html: str | None) -> list[dict]:
     """All ``(table, tr)`` rows of one page, in table order then document order."""
     if not html:
         return []
-    parser = _ReferenceRows()
+    parser = _StdlibRows()
     parser.feed(html)
     parser.close()
     out = []
@@ -118,14 +118,14 @@ EDGE_CASES = [
 
 
 @pytest.mark.parametrize("markup", EDGE_CASES)
-def test_tokenizer_agrees_with_reference_on_edge_cases(markup):
-    assert table_rows(markup) == reference_table_rows(markup)
+def test_tokenizer_agrees_with_stdlib_parser_on_edge_cases(markup):
+    assert table_rows(markup) == stdlib_table_rows(markup)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_tokenizer_agrees_with_reference_on_landed_pages(data_root, folder):
+def test_tokenizer_agrees_with_stdlib_parser_on_landed_pages(data_root, folder):
     rows = pq.read_table(f"{data_root}/{folder}/listing_pages.parquet", columns=["html"]).to_pylist()
     pages = [r["html"] for r in rows if r["html"]]
     assert pages
     for markup in pages:
-        assert table_rows(markup) == reference_table_rows(markup)
+        assert table_rows(markup) == stdlib_table_rows(markup)
