@@ -225,3 +225,17 @@ class AnalysisStore:
 
     def stored_dates(self) -> DataFrame:
         return self.read().select("date")
+
+
+ANALYSIS_CHILDREN_SQL = """
+SELECT kind, CAST(date AS DATE) AS date,
+       CAST(row_number() OVER (PARTITION BY kind, date ORDER BY id) - 1 AS INTEGER) AS pos,
+       title, description, severity, items
+FROM (
+  SELECT 'highlight' AS kind, id, date, title, description, severity,
+         from_json(affected_areas, '["VARCHAR"]') AS items FROM incident_highlights
+  UNION ALL
+  SELECT 'trend' AS kind, id, date, trend_name, description, CAST(NULL AS VARCHAR),
+         from_json(supporting_evidence, '["VARCHAR"]') FROM incident_trends)
+WHERE date IN (SELECT date FROM incident_analysis)
+"""

@@ -71,3 +71,8 @@ APPROX_DAILY_UNIQUE_REGIONS_SQL = """
 SELECT CAST("timestamp" AS DATE) AS day, CAST(COUNT(DISTINCT region) AS DOUBLE) AS approx_regions
 FROM incidents GROUP BY 1
 """
+
+APPROX_TOP_REGIONS_SQL = """
+SELECT region, CAST(n AS DOUBLE) AS approx_count FROM (
+  SELECT region, COUNT(*) AS n FROM incidents GROUP BY 1 ORDER BY n DESC, region LIMIT 10)
+"""

@@ -201,6 +201,8 @@ RESTATED = [
     ("pending_analysis_days", report_jobs.pending_analysis_days, A.PENDING_ANALYSIS_DAYS_SQL),
     ("analysis_staleness", report_jobs.analysis_staleness, A.ANALYSIS_STALENESS_SQL),
     ("approx_daily_unique_regions", report_jobs.approx_daily_unique_regions, X.APPROX_DAILY_UNIQUE_REGIONS_SQL),
+    ("approx_top_regions", report_jobs.approx_top_regions, X.APPROX_TOP_REGIONS_SQL),
+    ("analysis_children", report_jobs.analysis_children, A.ANALYSIS_CHILDREN_SQL),
 ]
 
 
