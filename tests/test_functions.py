@@ -127,3 +127,27 @@ def test_search_matches(spark, message, details, term, match):
 def test_empty_search_term_is_no_filter():
     assert search_matches("", "message") is None
     assert search_matches(None, "message") is None
+
+
+def test_list_columns_round_trip(spark):
+    from meldkamer.functions import join_lines, join_names, list_from_json, list_to_json
+
+    df = spark.createDataFrame([(["Fryslân", "a, b", 'q"uote'],), ([],), (None,)], "items array<string>")
+    back = df.select(list_from_json(list_to_json(F.col("items"))).alias("b")).collect()
+    assert [r["b"] for r in back] == [["Fryslân", "a, b", 'q"uote'], [], None]
+    escaped = spark.createDataFrame([('["Frysl\\u00e2n"]',)], "t string")
+    assert escaped.select(list_from_json(F.col("t"))).first()[0] == ["Fryslân"]
+    joined = df.select(join_lines("items").alias("l"), join_names("items").alias("n")).first()
+    assert joined["l"] == "Fryslân\na, b\nq\"uote" and joined["n"] == 'Fryslân, a, b, q"uote'
+
+
+def test_samples_json_round_trip(spark, data_root):
+    from meldkamer.functions import unpack_samples
+    from meldkamer.operators.profiles import _samples_by_service, samples_json
+    from meldkamer.plans.reports import _incidents
+
+    incidents = _incidents(spark, f"{data_root}/sf0.01")
+    packed = samples_json(incidents).select("day", "service_type", unpack_samples(F.col("samples")).alias("s"))
+    direct = _samples_by_service(incidents).select("day", "service_type", F.col("samples").alias("s"))
+    assert packed.exceptAll(direct).count() == 0 and direct.exceptAll(packed).count() == 0
+    assert samples_json(incidents).where(F.col("samples").contains('"details":null')).count() > 0
