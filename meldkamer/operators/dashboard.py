@@ -2,7 +2,10 @@
 
 Each part is computed for all days at once by its own report, reduced to
 one row per day, and joined on ``day``; all joined frames hold one row per
-calendar day, so the joins stay small whatever the data volume.  The stored
+calendar day, so the joins stay small whatever the data volume.  Every
+report reads one hourly count cube of the incidents, checkpointed once, so
+the table is scanned and shuffled once whatever filters the reports push
+down.  The stored
 analysis is the national one (it is keyed by date alone), and is null when
 none is stored: building the dashboard never calls the analyzer.
 """
@@ -20,6 +23,7 @@ SERVICE_FIELDS = {"Ambulance": "ambulance", "Politie": "police", "Brandweer": "f
 
 def dashboard(incidents: DataFrame, stored_analyses: DataFrame, region: str | None = None) -> DataFrame:
     """One row per spine day: totals, trends, timeline, breakdown, hotspots, series, analysis."""
+    incidents = R.hourly_cube(incidents).checkpoint()
     spine = day_spine(incidents)
     totals = R.daily_totals(incidents, region)
     trend = R.service_trend(incidents, region).groupBy("day").agg(

@@ -24,12 +24,39 @@ from meldkamer.operators.common import (
 )
 
 
+WEIGHT = "n"
+
+
+def _rows(df: DataFrame):
+    """Number of incidents a group stands for: rows, or the sum of ``n`` on a count cube."""
+    if WEIGHT in df.columns:
+        return F.sum(WEIGHT).cast("bigint")
+    return F.count(F.lit(1))
+
+
+def _weight(df: DataFrame):
+    return F.col(WEIGHT) if WEIGHT in df.columns else F.lit(1)
+
+
+def hourly_cube(incidents: DataFrame) -> DataFrame:
+    """Incident counts per clock hour, service type and region.
+
+    Every day-level report can read this cube instead of the incidents: its
+    ``timestamp`` is the hour start and ``n`` the number of incidents.  It is a
+    single aggregate with map-side partial counts, far smaller than the table,
+    and a plan that feeds several reports from it scans the incidents once.
+    """
+    return incidents.groupBy(
+        F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("timestamp"), "service_type", "region"
+    ).agg(F.count(F.lit(1)).alias(WEIGHT))
+
+
 def daily_totals(incidents: DataFrame, region: str | None = None) -> DataFrame:
     """Incidents of every service per day, optionally for one region."""
     return (
         with_day(in_region(incidents, region))
         .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("total_incidents"))
+        .agg(_rows(incidents).alias("total_incidents"))
     )
 
 
@@ -44,7 +71,7 @@ def category_breakdown(incidents: DataFrame, region: str | None = None) -> DataF
     return (
         with_day(in_region(incidents, region))
         .groupBy("day", "service_type")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(_rows(incidents).alias("count"))
     )
 
 
@@ -59,7 +86,7 @@ def _main_service_counts(incidents: DataFrame, region: str | None, extra=()) ->
     return (
         with_day(scoped)
         .groupBy("day", *extra, "service_type")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(_rows(incidents).alias("count"))
     )
 
 
@@ -143,14 +170,15 @@ def daily_series(incidents: DataFrame, region: str | None = None) -> DataFrame:
     ``count`` is 0 on an empty day, while the three service sums are null there;
     on a day with incidents a missing service counts 0.
     """
+    w = _weight(incidents)
     per_day = (
         with_day(in_region(incidents, region))
         .groupBy("day")
         .agg(
-            F.count(F.lit(1)).alias("count"),
-            F.sum(F.when(F.col("service_type") == "Ambulance", 1).otherwise(0)).cast("bigint").alias("ambulance_count"),
-            F.sum(F.when(F.col("service_type") == "Politie", 1).otherwise(0)).cast("bigint").alias("police_count"),
-            F.sum(F.when(F.col("service_type") == "Brandweer", 1).otherwise(0)).cast("bigint").alias("fire_count"),
+            _rows(incidents).alias("count"),
+            F.sum(F.when(F.col("service_type") == "Ambulance", w).otherwise(0)).cast("bigint").alias("ambulance_count"),
+            F.sum(F.when(F.col("service_type") == "Politie", w).otherwise(0)).cast("bigint").alias("police_count"),
+            F.sum(F.when(F.col("service_type") == "Brandweer", w).otherwise(0)).cast("bigint").alias("fire_count"),
         )
         .withColumnRenamed("day", "date")
     )
@@ -176,7 +204,7 @@ def hotspots(incidents: DataFrame, region: str | None = None, k: int = 5) -> Dat
     counts = (
         with_day(in_region(incidents, region))
         .groupBy("day", "region")
-        .agg(F.count(F.lit(1)).alias("incidents"))
+        .agg(_rows(incidents).alias("incidents"))
     )
     rank = Window.partitionBy("day").orderBy(F.desc("incidents"), F.asc("region"))
     return (
@@ -206,7 +234,7 @@ def span_totals(
     counts = (
         in_region(in_days(incidents, first, last), region)
         .groupBy("service_type")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(_rows(incidents).alias("count"))
     )
     # One row per service type: the share's denominator is a sum over a frame
     # whose size is the number of distinct services, not the number of rows.
@@ -236,7 +264,7 @@ def span_hourly_profile(
     return (
         in_region(in_days(incidents, first, last), region)
         .groupBy("service_type", F.hour("timestamp").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(_rows(incidents).alias("count"))
     )
 
 

@@ -234,3 +234,25 @@ def test_dashboard_row(spark, edge):
     assert [p["date"] for p in row["trend_data"]][0] == "2024-01-08" and len(row["trend_data"]) == 8
     assert row["analysis"] is None
     assert dashboard(edge, empty).count() == R.daily_totals(edge).agg(F.datediff(F.max("day"), F.min("day"))).first()[0] + 1
+
+
+@pytest.mark.parametrize(
+    "report",
+    [R.daily_totals, R.category_breakdown, R.service_trend, R.hourly_timeline, R.daily_series, R.hotspots],
+    ids=lambda f: f.__name__,
+)
+@pytest.mark.parametrize("region", [None, "Middenmeer-Haven"])
+def test_reports_read_the_hourly_cube_alike(spark, data_root, report, region):
+    incidents = report_jobs._incidents(spark, f"{data_root}/sf0.01")
+    raw = report(incidents, region)
+    cube = report(R.hourly_cube(incidents), region)
+    assert raw.exceptAll(cube).count() == 0 and cube.exceptAll(raw).count() == 0
+
+
+def test_span_reports_read_the_hourly_cube_alike(spark, data_root):
+    incidents = report_jobs._incidents(spark, f"{data_root}/sf0.01")
+    cube = R.hourly_cube(incidents)
+    for report in (R.span_totals, R.span_hourly_profile):
+        a = report(incidents, "2025-04-01", "2025-04-30")
+        b = report(cube, "2025-04-01", "2025-04-30")
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
