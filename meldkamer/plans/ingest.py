@@ -9,7 +9,7 @@ from meldkamer.operators import audit as AU
 from meldkamer.operators import ingest as IN
 from meldkamer.operators import pages as PG
 from meldkamer.operators.common import KEY
-from meldkamer.plans.store import IncidentStore, within_span_of
+from meldkamer.plans.store import IncidentStore, stored_near
 from meldkamer.session import configure, fresh_folder
 from meldkamer.sources import tables as S
 
@@ -165,7 +165,7 @@ def ingest_pages(
         "parsed-pages",
     )
     incidents = PG.assemble_incidents(parsed)
-    stored = within_span_of(store.read(), incidents)
+    stored = stored_near(store, incidents)
     appended = _write(IN.new_incidents(parsed, crawl_runs, stored), "new-incidents")
     summary = _write(IN.ingest_summary(parsed, crawl_runs, appended), "ingest-summary")
     store.append(appended)

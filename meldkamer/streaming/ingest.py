@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meldkamer.operators import ingest as IN
 from meldkamer.operators import pages as PG
-from meldkamer.plans.store import IncidentStore, within_span_of
+from meldkamer.plans.store import IncidentStore, stored_near
 from meldkamer.session import configure
 from meldkamer.sources.tables import _exists
 
@@ -61,7 +61,7 @@ class StreamIngest:
             .drop("stop_page")
         )
         incidents = PG.assemble_incidents(kept)
-        stored = within_span_of(self.store.read(), incidents)
+        stored = stored_near(self.store, incidents)
         fresh = IN.not_stored(IN.first_arrivals(incidents), stored).select(
             *IN.KEY,
             F.array_join("details", "\n").alias("details"),
