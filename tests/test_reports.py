@@ -1,3 +1,4 @@
+import bisect
 import datetime as dt
 
 import duckdb
@@ -256,3 +257,39 @@ def test_span_reports_read_the_hourly_cube_alike(spark, data_root):
         a = report(incidents, "2025-04-01", "2025-04-30")
         b = report(cube, "2025-04-01", "2025-04-30")
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def _rank_ok(values, got, q, tol=0.01):
+    values = sorted(values)
+    n = len(values)
+    lo = bisect.bisect_left(values, got)
+    hi = bisect.bisect_right(values, got) - 1
+    target = q * n
+    return hi >= lo and (lo - tol * n - 1) <= target <= (hi + tol * n + 1)
+
+
+def test_hourly_quantiles_within_rank_tolerance(spark, data_root):
+    incidents = report_jobs._incidents(spark, f"{data_root}/sf0.01")
+    rows = incidents.select("timestamp", "service_type").collect()
+    days = sorted({r["timestamp"].date() for r in rows})
+    first = dt.datetime.combine(days[0], dt.time())
+    hours = (days[-1] - days[0]).days * 24 + 24
+    got = {r["service_type"]: (r["p50"], r["p95"]) for r in X.approx_hourly_quantiles(incidents).collect()}
+    for service in ("Ambulance", "Politie", "Brandweer"):
+        counts = [0] * hours
+        for r in rows:
+            if r["service_type"] == service:
+                counts[int((r["timestamp"] - first).total_seconds() // 3600)] += 1
+        assert _rank_ok(counts, got[service][0], 0.5) and _rank_ok(counts, got[service][1], 0.95)
+
+
+def test_feed_latency_quantiles_within_rank_tolerance(spark, data_root):
+    from meldkamer.operators.audit import approx_feed_latency_quantiles, first_seen
+
+    parsed = ingest_jobs._parsed(spark, f"{data_root}/sf0.01").cache()
+    lat = {}
+    for r in first_seen(parsed).collect():
+        lat.setdefault(r["service_type"], []).append(r["latency_s"])
+    for r in approx_feed_latency_quantiles(parsed).collect():
+        assert _rank_ok(lat[r["service_type"]], r["p50_s"], 0.5)
+        assert _rank_ok(lat[r["service_type"]], r["p95_s"], 0.95)
