@@ -121,3 +121,16 @@ def test_rendered_page_round_trip(spark):
         (ts("2024-01-15 10:00:00"), "Sint Aldegonde", "P 1 a  b & c", ["x", "y"]),
         (ts("2024-01-15 09:00:00"), "", "A1 <b>", []),
     ]
+
+
+def test_pages_landed_as_files(spark, tmp_path):
+    from meldkamer.sources.page_files import read_page_files
+
+    incidents = [{"timestamp": ts("2024-01-15 10:00:00"), "service_type": "Politie", "region": "A", "message": "m"}]
+    for run, page in [(5, 1), (5, 2), (6, 1)]:
+        folder = tmp_path / f"run={run}"
+        folder.mkdir(exist_ok=True)
+        (folder / f"page={page}.html").write_text(render_page(incidents), encoding="utf-8")
+    pages = read_page_files(spark, str(tmp_path))
+    assert sorted((r["run_id"], r["page_no"], r["http_status"]) for r in pages.collect()) == [(5, 1, 200), (5, 2, 200), (6, 1, 200)]
+    assert PG.assemble_incidents(PG.parse_pages(pages)).count() == 3
