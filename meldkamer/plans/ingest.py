@@ -207,3 +207,9 @@ def scheduled_ingest(
     query = start_stream_ingest(pages, job, f"{work_path}/checkpoint", {"availableNow": True})
     query.awaitTermination()
     return job.batch_counts(spark).orderBy(F.col("batch_id"))
+
+
+def collector_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: collector runs started, pages by outcome, incidents listed."""
+    pages = _pages(spark, tables_dir)
+    return AU.collector_health(pages, PG.parse_pages(pages), S.read_crawl_runs(spark, tables_dir))
