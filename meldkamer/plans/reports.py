@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meldkamer.operators import analyses as A
 from meldkamer.operators import approx as X
+from meldkamer.operators import dashboard as D
 from meldkamer.operators import filters as FL
 from meldkamer.operators import linking as L
 from meldkamer.operators import profiles as P
@@ -236,6 +237,4 @@ def analysis_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard(spark: SparkSession, tables_dir: str, region: str | None = None) -> DataFrame:
     """The dashboard row of every day (filter on ``day`` for one day's view)."""
-    from meldkamer.operators.dashboard import dashboard as build
-
-    return build(_incidents(spark, tables_dir), read_stored_analyses(spark, tables_dir), region)
+    return D.dashboard(_incidents(spark, tables_dir), read_stored_analyses(spark, tables_dir), region)

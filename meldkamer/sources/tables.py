@@ -82,7 +82,7 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     if "://" not in path or path.startswith("file:"):
         return os.path.exists(path.removeprefix("file:"))
     jvm = spark.sparkContext._jvm
@@ -92,7 +92,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _read(spark: SparkSession, schema: T.StructType, paths: Sequence[str]) -> DataFrame:
-    present = [p for p in paths if _exists(spark, p)]
+    present = [p for p in paths if path_exists(spark, p)]
     if not present:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*present)

@@ -19,7 +19,7 @@ from meldkamer.operators import ingest as IN
 from meldkamer.operators import pages as PG
 from meldkamer.plans.store import IncidentStore, stored_near
 from meldkamer.session import configure
-from meldkamer.sources.tables import _exists
+from meldkamer.sources.tables import path_exists
 
 
 class StreamIngest:
@@ -39,7 +39,7 @@ class StreamIngest:
         return f"{self.work_path}/batch_counts"
 
     def _known_stops(self, spark: SparkSession) -> DataFrame | None:
-        if not _exists(spark, self.stops_path):
+        if not path_exists(spark, self.stops_path):
             return None
         return spark.read.parquet(self.stops_path)
 
