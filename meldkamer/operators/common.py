@@ -70,33 +70,39 @@ def services_column() -> Column:
     return F.array(*[F.lit(s) for s in MAIN_SERVICES])
 
 
-def running_total(
-    df: DataFrame, keys: list[str], order: str, value: str, out: str, how: str = "sum", block: int = 4096
+def running_totals(
+    df: DataFrame, keys: list[str], order: str, totals: dict[str, tuple[str, str]], block: int = 4096
 ) -> DataFrame:
-    """Running sum or max of ``value`` per ``keys`` in ``order`` (an integer column).
+    """Running sums or maxima per ``keys`` in ``order`` (an integer column).
 
+    ``totals`` maps each output column to ``(value column, "sum" or "max")``.
     Computed in two levels so no window holds more than ``block`` rows: a
     running total within fixed blocks of ``order``, plus the total of all
     earlier blocks, taken from a small per-block aggregate.  A key with a
     huge number of rows is thus spread over many tasks.
     """
-    agg = F.sum if how == "sum" else F.max
-    bucket = F.floor(F.col(order) / F.lit(block))
-    staged = df.withColumn("_block", bucket)
+    fns = {"sum": F.sum, "max": F.max}
+    staged = df.withColumn("_block", F.floor(F.col(order) / F.lit(block)))
     inside = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    staged = staged.withColumn("_within", agg(value).over(inside))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        staged.groupBy(*keys, "_block")
-        .agg(agg(value).alias("_total"))
-        .withColumn("_before", agg("_total").over(earlier))
-        .drop("_total")
-    )
-    combined = (
-        F.col("_within") + F.coalesce(F.col("_before"), F.lit(0))
-        if how == "sum"
-        else F.greatest(F.col("_within"), F.coalesce(F.col("_before"), F.col("_within")))
-    )
-    return staged.join(offsets, [*keys, "_block"], "left").withColumn(out, combined).drop(
-        "_block", "_within", "_before"
+    for out, (value, how) in totals.items():
+        staged = staged.withColumn(f"_in_{out}", fns[how](value).over(inside))
+    offsets = staged.groupBy(*keys, "_block").agg(
+        *[fns[how](value).alias(f"_blk_{out}") for out, (value, how) in totals.items()]
     )
+    for out, (_, how) in totals.items():
+        offsets = offsets.withColumn(f"_pre_{out}", fns[how](f"_blk_{out}").over(earlier))
+    offsets = offsets.select(*keys, "_block", *[f"_pre_{out}" for out in totals])
+    joined = staged.join(offsets, [*keys, "_block"], "left")
+    for out, (_, how) in totals.items():
+        inner, before = F.col(f"_in_{out}"), F.col(f"_pre_{out}")
+        value = inner + F.coalesce(before, F.lit(0)) if how == "sum" else F.greatest(inner, F.coalesce(before, inner))
+        joined = joined.withColumn(out, value)
+    return joined.drop("_block", *[f"_in_{o}" for o in totals], *[f"_pre_{o}" for o in totals])
+
+
+def running_total(
+    df: DataFrame, keys: list[str], order: str, value: str, out: str, how: str = "sum", block: int = 4096
+) -> DataFrame:
+    """One running sum or maximum; see ``running_totals``."""
+    return running_totals(df, keys, order, {out: (value, how)}, block)
