@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meldkamer.sources.tables import path_exists
+
 
 def hourly_counts(incidents: DataFrame) -> DataFrame:
     """Tumbling one-hour windows per service and region (no lateness limit)."""
@@ -36,18 +38,45 @@ def service_day_counts(incidents: DataFrame) -> DataFrame:
 
 
 class UpdateLog:
-    """A table kept current from update-mode micro-batches."""
+    """A table kept current from update-mode micro-batches.
+
+    Batches land in ``updates/batch_id=N``.  Every ``compact_every`` batches
+    the current table is written as ``snapshots/upto=N``; reads take the
+    latest snapshot plus only the later batch partitions, so reading stays
+    cheap however long the stream runs.
+    """
 
-    def __init__(self, path: str, keys: list[str]) -> None:
+    def __init__(self, path: str, keys: list[str], compact_every: int = 50) -> None:
         self.path = path.rstrip("/")
         self.keys = keys
+        self.compact_every = compact_every
 
     def publish(self, updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        updates.write.mode("overwrite").parquet(f"{self.path}/updates/batch_id={batch_id}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self._snapshot(updates.sparkSession, batch_id)
+
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        if not path_exists(spark, f"{self.path}/snapshots"):
+            return None
+        marks = spark.read.parquet(f"{self.path}/snapshots").select(F.max("upto")).first()[0]
+        return marks
+
+    def _snapshot(self, spark: SparkSession, batch_id: int) -> None:
+        current = self.current(spark, upto=batch_id)
+        current.write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={batch_id}")
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The latest published row of every key."""
-        log = spark.read.parquet(self.path)
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The latest published row of every key (as of batch ``upto`` when given)."""
+        log = spark.read.parquet(f"{self.path}/updates")
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        base = self._latest_snapshot(spark)
+        if base is not None and (upto is None or base < upto):
+            snap = spark.read.parquet(f"{self.path}/snapshots/upto={base}").withColumn(
+                "batch_id", F.lit(base).cast(log.schema["batch_id"].dataType)
+            )
+            log = snap.unionByName(log.where(F.col("batch_id") > base))
         latest = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
         return (
             log.withColumn("rank", F.row_number().over(latest))

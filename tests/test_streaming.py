@@ -143,3 +143,13 @@ def test_scheduled_ingest_processes_only_new_files(spark, tmp_path):
         assert len(counts) == n + 1
     stored = spark.read.parquet(str(tmp_path / "appended")).collect()
     assert sorted(r["message"] for r in stored) == ["melding A", "melding B"]
+
+
+def test_update_log_compaction_keeps_the_current_view(spark, tmp_path):
+    log = counts.UpdateLog(str(tmp_path / "log"), ["k"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)], [("a", 9)]]
+    for batch_id, rows in enumerate(batches):
+        log.publish(spark.createDataFrame(rows, "k string, count bigint"), batch_id)
+    assert (tmp_path / "log" / "snapshots" / "upto=3").exists()
+    got = {r["k"]: r["count"] for r in log.current(spark).collect()}
+    assert got == {"a": 9, "b": 7, "c": 5}
