@@ -157,7 +157,8 @@ def ingest_pages(
 
     Parsed pages and the new rows are written to the checkpoint folder before
     the append, so the per-page counts are computed from the same rows that
-    were appended, and a task retry never re-tokenizes pages.  Replaying the
+    were appended, and a task retry never re-tokenizes pages.  The crawl-run
+    table is small and read as it is.  Replaying the
     same pages appends nothing: the dedupe join reads the store as it is.
     """
     spark = listing_pages.sparkSession
@@ -169,7 +170,9 @@ def ingest_pages(
     incidents = PG.assemble_incidents(parsed)
     stored = stored_near(store, incidents)
     appended = _write(IN.new_incidents(parsed, crawl_runs, stored), "new-incidents")
-    summary = _write(IN.ingest_summary(parsed, crawl_runs, appended), "ingest-summary")
+    # Both inputs of the per-page counts are written tables, so the counts
+    # stay the same whenever they are computed.
+    summary = IN.ingest_summary(parsed, crawl_runs, appended)
     store.append(appended)
     return IngestResult(appended, summary)
 
