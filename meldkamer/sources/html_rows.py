@@ -181,20 +181,27 @@ def table_rows(html: str | None) -> list[dict]:
     return out
 
 
+# Pages tokenized per output batch: keeps worker memory bounded whatever the
+# Arrow batch size, since a page's rows take more room than its markup.
+PAGES_PER_SLICE = 256
+
+
 def _tokenize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        html = batch.column("html").to_pylist()
-        rows = pa.array([table_rows(h) for h in html], type=pa.list_(_ARROW_ROW))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("run_id"),
-                batch.column("page_no"),
-                batch.column("fetched_at"),
-                batch.column("http_status"),
-                rows,
-            ],
-            names=["run_id", "page_no", "fetched_at", "http_status", "rows"],
-        )
+    for whole in batches:
+        for start in range(0, whole.num_rows, PAGES_PER_SLICE):
+            batch = whole.slice(start, PAGES_PER_SLICE)
+            html = batch.column("html").to_pylist()
+            rows = pa.array([table_rows(h) for h in html], type=pa.list_(_ARROW_ROW))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("run_id"),
+                    batch.column("page_no"),
+                    batch.column("fetched_at"),
+                    batch.column("http_status"),
+                    rows,
+                ],
+                names=["run_id", "page_no", "fetched_at", "http_status", "rows"],
+            )
 
 
 _SHIPPED: set[int] = set()
