@@ -136,7 +136,7 @@ def _call(analyzer: Analyzer, journal: CallJournal, level: str, key: str, record
     try:
         answer = analyzer(level, record)
     except Exception as exc:
-        return None, f"{type(exc).__name__}: {exc}" or "analyzer failed"
+        return None, f"{type(exc).__name__}: {exc}"
     journal.put(key, answer)
     return answer, None
 
