@@ -31,7 +31,22 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
-    return root.rstrip("/")
+    return _qualified(spark, root).rstrip("/")
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system Spark resolves it to.
+
+    A path without a scheme means the cluster's default file system to
+    Spark; spelling the scheme out lets Python code on executors open the
+    same folder.
+    """
+    if "://" in path or path.startswith("file:"):
+        return path
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(jpath).toString()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
