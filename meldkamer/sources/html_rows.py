@@ -43,6 +43,7 @@ _ARROW_ROW = pa.struct(
 )
 
 _CELL_TAGS = ("td", "th")
+_STRUCTURE = frozenset({"table", "tr", "td", "th"})
 
 # One pass over the markup: comments, declarations and processing
 # instructions are skipped; script and style bodies are raw text; any other
@@ -52,8 +53,8 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <!\[CDATA\[.*?(?:\]\]>|\Z)
       | <[!?][^>]*>?
-      | <(?P<raw>script|style)\b(?:"[^"]*"|'[^']*'|[^'">])*>(?P<rawtext>.*?)(?:</(?P=raw)\s*>|\Z)
-      | <(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:"[^"]*"|'[^']*'|[^'">])*)>
+      | <(?P<raw>script|style)\b(?:[^'">]+|"[^"]*"|'[^']*')*>(?P<rawtext>.*?)(?:</(?P=raw)\s*>|\Z)
+      | <(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^'">]+|"[^"]*"|'[^']*')*)>
     """,
     re.S | re.I | re.X,
 )
@@ -77,6 +78,11 @@ class _TableRows:
         # Open table-structure elements, outermost first: (tag, payload).
         self.stack: list[tuple[str, object]] = []
         self.tables: list[list[dict]] = []
+        # Text buffers of the open td elements, kept in step with the stack.
+        self.open_cells: list[list[str]] = []
+
+    def _refresh_cells(self) -> None:
+        self.open_cells = [payload for kind, payload in self.stack if kind == "td"]
 
     def _table_floor(self) -> int:
         for i in range(len(self.stack) - 1, -1, -1):
@@ -90,6 +96,7 @@ class _TableRows:
         for i in range(floor + 1, len(self.stack)):
             if self.stack[i][0] in tags:
                 del self.stack[i:]
+                self._refresh_cells()
                 return
 
     def _close_innermost(self, tags: tuple[str, ...]) -> None:
@@ -97,6 +104,7 @@ class _TableRows:
         for i in range(len(self.stack) - 1, floor, -1):
             if self.stack[i][0] in tags:
                 del self.stack[i:]
+                self._refresh_cells()
                 return
 
     def start(self, tag: str, attrs: str) -> None:
@@ -121,6 +129,8 @@ class _TableRows:
                         payload["cells"].append(cell)
                         payload["has_class"] = payload["has_class"] or classed
             self.stack.append((tag, cell))
+            if tag == "td":
+                self.open_cells.append(cell)
 
     def end(self, tag: str) -> None:
         if tag == "table":
@@ -131,33 +141,34 @@ class _TableRows:
             self._close_innermost(_CELL_TAGS)
 
     def data(self, text: str) -> None:
-        if not text:
-            return
-        for kind, payload in self.stack:
-            if kind == "td":
-                payload.append(text)
+        if text:
+            for cell in self.open_cells:
+                cell.append(text)
 
     def feed(self, markup: str) -> None:
         pos = 0
         for m in _TOKEN.finditer(markup):
-            if m.start() > pos:
-                self.data(html_unescape(markup[pos : m.start()]))
+            begin = m.start()
+            if begin > pos and self.open_cells:
+                self.data(html_unescape(markup[pos:begin]))
             pos = m.end()
-            if m.group("raw"):
-                self.data(m.group("rawtext"))
+            raw, rawtext, closing, tag, attrs = m.groups()
+            if raw:
+                if self.open_cells:
+                    self.data(rawtext)
                 continue
-            tag = m.group("tag")
             if tag is None:
                 continue
             tag = tag.lower()
-            if m.group("end"):
+            if tag not in _STRUCTURE:
+                continue
+            if closing:
                 self.end(tag)
                 continue
-            attrs = m.group("attrs")
             self.start(tag, attrs)
             if attrs.rstrip().endswith("/"):
                 self.end(tag)
-        if pos < len(markup):
+        if pos < len(markup) and self.open_cells:
             self.data(html_unescape(markup[pos:]))
 
 
