@@ -293,3 +293,18 @@ def test_feed_latency_quantiles_within_rank_tolerance(spark, data_root):
     for r in approx_feed_latency_quantiles(parsed).collect():
         assert _rank_ok(lat[r["service_type"]], r["p50_s"], 0.5)
         assert _rank_ok(lat[r["service_type"]], r["p95_s"], 0.95)
+
+
+@pytest.mark.parametrize("term", ["brand", "50%", "code_rood", "café", "kade 3\\4", "CAFÉ", "a_ r"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_search_terms_match_sql(spark, data_root, folder, term):
+    path = f"{data_root}/{folder}"
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    sql = f"""
+        SELECT id FROM incidents
+        WHERE coalesce(translate(message, '{upper}', '{lower}') LIKE '%' || translate(?, '{upper}', '{lower}') || '%', false)
+           OR coalesce(translate(details, '{upper}', '{lower}') LIKE '%' || translate(?, '{upper}', '{lower}') || '%', false)
+    """
+    want = {r[0] for r in _duck(path).execute(sql, [term, term]).fetchall()}
+    got = {r["id"] for r in report_jobs.search_incidents(spark, path, term=term).collect()}
+    assert got == want
