@@ -112,3 +112,15 @@ def test_stored_analyses_from_flat_tables(spark, data_root):
     assert all(per_date[d] == c for d, c in counts.items())
     assert all(v == (0, 0) for d, v in per_date.items() if d not in counts)
     assert nested.where(F.col("highlights").isNull() | F.col("trends").isNull()).count() == 0
+
+
+def test_command_line_analyze(spark, tmp_path, capsys):
+    from meldkamer.__main__ import load_analyzer, main
+
+    assert isinstance(load_analyzer(None), RuleAnalyzer)
+    assert isinstance(load_analyzer("meldkamer.operators.insights:RuleAnalyzer"), RuleAnalyzer)
+    tables = tmp_path / "tables"
+    incidents_frame(spark, _rows("2024-04-01", ["Politie", "Ambulance"], n=2)).write.parquet(str(tables / "incidents.parquet"))
+    main(["analyze", "--tables", str(tables), "--store", str(tmp_path / "store"), "--day", "2024-04-01"])
+    assert "2024-04-01" in capsys.readouterr().out
+    assert AnalysisStore(spark, str(tmp_path / "store")).read().count() == 1
