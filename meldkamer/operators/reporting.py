@@ -17,6 +17,7 @@ from meldkamer.functions.trend import trend_label
 from meldkamer.operators.common import (
     MAIN_SERVICES,
     day_spine,
+    running_totals,
     in_days,
     in_region,
     services_column,
@@ -236,13 +237,12 @@ def span_totals(
         .groupBy("service_type")
         .agg(_rows(incidents).alias("count"))
     )
-    # One row per service type: the share's denominator is a sum over a frame
-    # whose size is the number of distinct services, not the number of rows.
-    everything = Window.partitionBy(F.lit(0))
+    # The denominator is a scalar subquery over the per-service counts.
+    total = counts.select(F.sum("count")).scalar()
     return counts.select(
         "service_type",
         "count",
-        (F.col("count").cast("double") / F.sum("count").over(everything).cast("double")).alias("share"),
+        (F.col("count").cast("double") / total.cast("double")).alias("share"),
     )
 
 
@@ -279,15 +279,25 @@ GROUP BY 1, 2
 def empty_days(incidents: DataFrame) -> DataFrame:
     """Days inside the history with no stored incident, and the length of each gap.
 
-    Works on distinct days only (bounded by the calendar): consecutive empty
-    days share ``day - row_number``, which names their gap.
+    Each spine day learns the last day with incidents at or before it and the
+    first one at or after it, as running maxima in both directions (computed
+    in blocks, see ``running_totals``); an empty day's gap is the distance
+    between the two, minus one.
     """
-    seen = with_day(incidents).select("day").distinct()
-    empty = day_spine(incidents).join(seen, "day", "left_anti")
-    in_order = Window.partitionBy(F.lit(0)).orderBy("day")
-    gaps = empty.withColumn("gap", F.date_sub(F.col("day"), F.row_number().over(in_order)))
-    return gaps.select(
-        "day", F.count(F.lit(1)).over(Window.partitionBy("gap")).cast("int").alias("gap_days")
+    seen = with_day(incidents).select("day").distinct().withColumn("seen", F.lit(True))
+    spine = day_spine(incidents).join(seen, "day", "left").select(
+        "day",
+        F.unix_date("day").alias("ord"),
+        (-F.unix_date("day")).alias("rev"),
+        F.coalesce(F.col("seen"), F.lit(False)).alias("seen"),
+    )
+    marked = spine.withColumn("seen_ord", F.when(F.col("seen"), F.col("ord"))).withColumn(
+        "seen_rev", F.when(F.col("seen"), F.col("rev"))
+    )
+    walked = running_totals(marked, [], "ord", {"prev": ("seen_ord", "max")})
+    walked = running_totals(walked, [], "rev", {"next_rev": ("seen_rev", "max")})
+    return walked.where(~F.col("seen")).select(
+        "day", (-F.col("next_rev") - F.col("prev") - 1).cast("int").alias("gap_days")
     )
 
 
