@@ -91,30 +91,40 @@ def _main_service_counts(incidents: DataFrame, region: str | None, extra=()) ->
     )
 
 
-def _with_trend(dense: DataFrame, partition: list[str]) -> DataFrame:
-    week = (
-        Window.partitionBy(*partition)
-        .orderBy(F.unix_date(F.col("day")))
-        .rangeBetween(-7, -1)
+def _previous_week(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Per day and ``keys``: the sum of counts over the seven days before it.
+
+    Each day's count is copied to the seven days that follow it and summed
+    there: a plain aggregate over seven times the (already aggregated) counts,
+    with no window and no ordering.
+    """
+    shifted = counts.select(
+        "day", *keys, "count", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("shift")
+    ).select(F.date_add("day", F.col("shift")).alias("day"), *keys, "count")
+    return shifted.groupBy("day", *keys).agg(F.sum("count").alias("previous_count"))
+
+
+def _with_trend(dense: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    previous = _previous_week(counts, keys)
+    return (
+        dense.join(previous, ["day", *keys], "left")
+        .withColumn("previous_count", F.coalesce(F.col("previous_count"), F.lit(0)).cast("bigint"))
+        .withColumn("trend", trend_label(F.col("count"), F.col("previous_count")))
     )
-    return dense.withColumn(
-        "previous_count", F.coalesce(F.sum("count").over(week), F.lit(0)).cast("bigint")
-    ).withColumn("trend", trend_label(F.col("count"), F.col("previous_count")))
 
 
 def service_trend(incidents: DataFrame, region: str | None = None) -> DataFrame:
     """Each main service's count per day and its change against the previous week.
 
     The spine runs over the whole table's days (before the region filter).  The
-    7-day sum is a range window over a dense (day, service) grid, which holds
-    three rows per calendar day whatever the data volume.
+    7-day sum comes from shifting each day's counts forward (``_previous_week``).
     """
     grid = day_spine(incidents).select("day", F.explode(services_column()).alias("service_type"))
     counts = _main_service_counts(incidents, region)
     dense = grid.join(counts, ["day", "service_type"], "left").select(
         "day", "service_type", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
     )
-    return _with_trend(dense, ["service_type"]).select(
+    return _with_trend(dense, counts, ["service_type"]).select(
         "day", "service_type", "count", "previous_count", "trend"
     )
 
@@ -142,7 +152,7 @@ def regional_service_trend(incidents: DataFrame) -> DataFrame:
         "service_type",
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
     )
-    return _with_trend(dense, ["region", "service_type"]).select(
+    return _with_trend(dense, counts, ["region", "service_type"]).select(
         "day", "region", "service_type", "count", "previous_count", "trend"
     )
 
