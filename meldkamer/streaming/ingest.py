@@ -20,6 +20,7 @@ from meldkamer.operators import pages as PG
 from meldkamer.plans.store import IncidentStore, stored_near
 from meldkamer.session import configure
 from meldkamer.sources.tables import path_exists
+from meldkamer.streaming.counts import UpdateLog
 
 
 class StreamIngest:
@@ -31,17 +32,20 @@ class StreamIngest:
         self.work_path = work_path.rstrip("/")
 
     @property
-    def stops_path(self) -> str:
-        return f"{self.work_path}/run_stops"
+    def stops(self) -> UpdateLog:
+        # Each micro-batch publishes the new stop page of the runs it touched;
+        # the log is compacted into snapshots, so reads stay small.
+        return UpdateLog(f"{self.work_path}/run_stops", ["run_id"])
 
     @property
     def counts_path(self) -> str:
         return f"{self.work_path}/batch_counts"
 
-    def _known_stops(self, spark: SparkSession) -> DataFrame | None:
-        if not path_exists(spark, self.stops_path):
+    def _known_stops(self, spark: SparkSession, before: int) -> DataFrame | None:
+        """Stop pages published by earlier batches (a replayed batch never reads its own)."""
+        if not path_exists(spark, f"{self.stops.path}/updates"):
             return None
-        return spark.read.parquet(self.stops_path)
+        return self.stops.current(spark, upto=before - 1)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -53,8 +57,11 @@ class StreamIngest:
         parsed = spark.read.parquet(parsed_path)
 
         found = IN.run_stop_pages(PG.page_summary(parsed), self.crawl_runs)
-        found.write.mode("append").parquet(self.stops_path)
-        stops = self._known_stops(spark).groupBy("run_id").agg(F.min("stop_page").alias("stop_page"))
+        known = self._known_stops(spark, batch_id)
+        if known is not None:
+            found = found.unionByName(known.join(found.select("run_id"), "run_id", "left_semi"))
+        self.stops.publish(found.groupBy("run_id").agg(F.min("stop_page").alias("stop_page")), batch_id)
+        stops = self.stops.current(spark)
         kept = (
             parsed.join(stops, "run_id", "left")
             .where(F.col("stop_page").isNull() | (F.col("page_no") <= F.col("stop_page")))

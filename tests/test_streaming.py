@@ -153,3 +153,19 @@ def test_update_log_compaction_keeps_the_current_view(spark, tmp_path):
     assert (tmp_path / "log" / "snapshots" / "upto=3").exists()
     got = {r["k"]: r["count"] for r in log.current(spark).collect()}
     assert got == {"a": 9, "b": 7, "c": 5}
+
+
+def test_replayed_batch_is_idempotent(spark, tmp_path):
+    from meldkamer.sources.tables import LISTING_PAGES_SCHEMA
+
+    store = IncidentStore(spark, None, str(tmp_path / "store"))
+    runs = runs_frame(spark, [(100, dt.datetime(2024, 1, 15, 12, 30), "days", 30, None)])
+    job = stream_ingest.StreamIngest(store, runs, str(tmp_path / "state"))
+    batch = spark.createDataFrame(
+        [(100, 1, dt.datetime(2024, 1, 15, 12, 30), 200, render_page(BATCHES[0] + BATCHES[1]))], LISTING_PAGES_SCHEMA
+    )
+    job.process(batch, 0)
+    job.process(batch, 0)
+    job.process(batch, 1)
+    assert sorted(r["message"] for r in store.read().collect()) == ["melding A", "melding B"]
+    assert sorted((r["batch_id"], r["new"]) for r in job.batch_counts(spark).collect()) == [(0, 0), (1, 0)]
