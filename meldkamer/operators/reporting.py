@@ -17,9 +17,9 @@ from meldkamer.functions.trend import trend_label
 from meldkamer.operators.common import (
     MAIN_SERVICES,
     day_spine,
-    running_totals,
     in_days,
     in_region,
+    running_totals,
     services_column,
     with_day,
 )
