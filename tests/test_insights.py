@@ -124,3 +124,24 @@ def test_command_line_analyze(spark, tmp_path, capsys):
     main(["analyze", "--tables", str(tables), "--store", str(tmp_path / "store"), "--day", "2024-04-01"])
     assert "2024-04-01" in capsys.readouterr().out
     assert AnalysisStore(spark, str(tmp_path / "store")).read().count() == 1
+
+
+def test_journaled_answers_are_not_requested_again(tmp_path):
+    from meldkamer.operators.insights import CallJournal, _call
+
+    calls = []
+
+    def analyzer(level, record):
+        calls.append((level, record["day"]))
+        if record["day"] == "bad":
+            raise ValueError("no answer")
+        return {"severity_assessment": "Low", "key_patterns": []}
+
+    journal = CallJournal(f"file:{tmp_path}/journal")
+    first, error = _call(analyzer, journal, "cluster", "k1", {"day": "d1"})
+    again, _ = _call(analyzer, journal, "cluster", "k1", {"day": "d1"})
+    assert first == again and error is None and calls == [("cluster", "d1")]
+    failed, error = _call(analyzer, journal, "cluster", "k2", {"day": "bad"})
+    retried, _ = _call(analyzer, journal, "cluster", "k2", {"day": "bad"})
+    assert failed is None and retried is None and error.startswith("ValueError")
+    assert calls.count(("cluster", "bad")) == 2
