@@ -69,7 +69,7 @@ def _main_table_rows(rows: Column) -> Column:
 def _row_kind(r: Column) -> Column:
     cells = r["cells"]
     n = F.size(cells)
-    first_blank = F.forall(F.slice(cells, 1, n - 1), lambda c: c == "")
+    first_blank = F.forall(F.slice(cells, 1, F.greatest(n - 1, F.lit(0))), lambda c: c == "")
     return (
         F.when(r["ts"].isNotNull(), F.lit("header"))
         .when(((n == 3) | (n == 4)) & first_blank, F.lit("detail"))
