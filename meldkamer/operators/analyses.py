@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meldkamer.sources.tables import path_exists
+
 HIGHLIGHT_TYPE = T.StructType(
     [
         T.StructField("title", T.StringType()),
@@ -195,12 +197,10 @@ class AnalysisStore:
         self.path = path.rstrip("/")
 
     def read(self) -> DataFrame:
-        try:
-            df = self.spark.read.schema(STORED_ANALYSIS_SCHEMA).parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        """Every stored analysis; a store that does not exist yet reads as empty."""
+        if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], STORED_ANALYSIS_SCHEMA)
+        df = self.spark.read.schema(STORED_ANALYSIS_SCHEMA).parquet(self.path)
         return df.select(*STORED_ANALYSIS_SCHEMA.fieldNames())
 
     def upsert(self, analyses: DataFrame, stamp_now: bool = True) -> None:
