@@ -238,3 +238,8 @@ def analysis_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard(spark: SparkSession, tables_dir: str, region: str | None = None) -> DataFrame:
     """The dashboard row of every day (filter on ``day`` for one day's view)."""
     return D.dashboard(_incidents(spark, tables_dir), read_stored_analyses(spark, tables_dir), region)
+
+
+def region_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard row of every region and day at once."""
+    return D.region_day_report(_incidents(spark, tables_dir), read_stored_analyses(spark, tables_dir))

@@ -308,3 +308,24 @@ def test_search_terms_match_sql(spark, data_root, folder, term):
     want = {r[0] for r in _duck(path).execute(sql, [term, term]).fetchall()}
     got = {r["id"] for r in report_jobs.search_incidents(spark, path, term=term).collect()}
     assert got == want
+
+
+def test_region_day_report_equals_filtered_dashboards(spark, data_root):
+    from meldkamer.operators.dashboard import dashboard, region_day_report
+
+    path = f"{data_root}/sf0.01"
+    incidents = report_jobs._incidents(spark, path)
+    stored = report_jobs.read_stored_analyses(spark, path)
+    report = region_day_report(incidents, stored).cache()
+    regions = {r["region"] for r in report.select("region").distinct().collect()}
+    assert "" in regions and "Middenmeer-Haven" in regions
+    for region in ("Middenmeer-Haven", sorted(regions)[3]):
+        want = {r["day"]: r.asDict(recursive=True) for r in dashboard(incidents, stored, region).collect()}
+        got = {r["day"]: r.asDict(recursive=True) for r in report.where(F.col("region") == region).drop("region").collect()}
+        assert got.keys() == want.keys()
+        for day in want:
+            assert got[day] == want[day], (region, day)
+    # '' is a region of its own here, whereas a '' filter on the dashboard means no filter.
+    blank = {r["day"]: r["n"] for r in incidents.where(F.col("region") == "").groupBy(F.to_date("timestamp").alias("day")).agg(F.count("*").alias("n")).collect()}
+    got_blank = {r["day"]: r["total_incidents"] for r in report.where((F.col("region") == "") & (F.col("total_incidents") > 0)).collect()}
+    assert got_blank == blank
