@@ -81,3 +81,21 @@ SELECT id,
             ELSE len(string_split(details, chr(10))) END AS INTEGER) AS n_lines
 FROM incidents
 """
+
+STORE_VALIDATION_SQL = r"""
+WITH t AS (
+  SELECT *, regexp_replace(raw_timestamp, '^[\s\x{a0}\x{1c}-\x{1f}]+|[\s\x{a0}\x{1c}-\x{1f}]+$', '', 'g') AS stripped
+  FROM incidents),
+p AS (
+  SELECT *, CASE WHEN regexp_full_match(stripped, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\s+[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+            THEN try_strptime(regexp_replace(stripped, '\s+', ' ', 'g'), '%d-%m-%Y %H:%M:%S') END AS parsed
+  FROM t)
+SELECT id, 'raw_timestamp_mismatch' AS problem FROM p WHERE parsed IS NULL OR parsed <> "timestamp"
+UNION ALL SELECT id, 'empty_region' FROM incidents WHERE region = ''
+UNION ALL SELECT id, 'null_details' FROM incidents WHERE details IS NULL
+UNION ALL SELECT i.id, 'duplicate_key' FROM incidents i JOIN (
+  SELECT "timestamp", service_type, region, message FROM incidents GROUP BY ALL HAVING COUNT(*) > 1) d
+  USING ("timestamp", service_type, region, message)
+UNION ALL SELECT i.id, 'duplicate_id' FROM incidents i
+  JOIN (SELECT id FROM incidents GROUP BY id HAVING COUNT(*) > 1) d USING (id)
+"""

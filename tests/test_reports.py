@@ -191,6 +191,7 @@ RESTATED = [
     ("filter_service_region", report_jobs.filter_service_region, FL.FILTER_SERVICE_REGION_SQL),
     ("incident_feed", report_jobs.incident_feed, FL.INCIDENT_FEED_SQL),
     ("incident_detail_lines", report_jobs.incident_detail_lines, Q.INCIDENT_DETAIL_LINES_SQL),
+    ("store_validation", report_jobs.store_validation, Q.STORE_VALIDATION_SQL),
     ("day_stats", report_jobs.day_stats, P.DAY_STATS_SQL),
     ("service_regions", report_jobs.service_regions, P.SERVICE_REGIONS_SQL),
     ("hourly_distribution", report_jobs.hourly_distribution, P.HOURLY_DISTRIBUTION_SQL),
