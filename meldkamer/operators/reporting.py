@@ -392,3 +392,22 @@ SELECT s.day, CAST(s.day - CAST(k.back AS INTEGER) AS DATE) AS date, CAST(COALES
        CAST(a.fire AS BIGINT) AS fire_count
 FROM spine s CROSS JOIN k LEFT JOIN a ON a.day = s.day - CAST(k.back AS INTEGER)
 """
+
+REGIONAL_SERVICE_TREND_SQL = f"""
+WITH {_SPINE_SQL},
+r AS (SELECT DISTINCT region FROM incidents),
+c AS (SELECT day, region, service_type, COUNT(*) AS n FROM d GROUP BY 1, 2, 3),
+g AS (
+  SELECT s.day, r.region, v.service_type, COALESCE(c.n, 0) AS count,
+         COALESCE((SELECT SUM(c2.n) FROM c c2 WHERE c2.region = r.region AND c2.service_type = v.service_type
+                   AND c2.day >= s.day - 7 AND c2.day < s.day), 0) AS previous_count
+  FROM spine s CROSS JOIN r CROSS JOIN svc v
+  LEFT JOIN c ON c.day = s.day AND c.region = r.region AND c.service_type = v.service_type),
+p AS (SELECT *, (CAST(count AS DOUBLE) - base) / base * 100.0 AS pct
+      FROM (SELECT *, CASE WHEN previous_count > 0 THEN CAST(previous_count AS DOUBLE) / 7.0 ELSE 1.0 END AS base FROM g))
+SELECT day, region, service_type, CAST(count AS BIGINT) AS count, CAST(previous_count AS BIGINT) AS previous_count,
+       CASE WHEN pct = 0 THEN 'Stable'
+            WHEN pct > 0 THEN '+' || CAST(CAST(round_even(abs(pct), 0) AS BIGINT) AS VARCHAR) || '%'
+            ELSE '-' || CAST(CAST(round_even(abs(pct), 0) AS BIGINT) AS VARCHAR) || '%' END AS trend
+FROM p
+"""

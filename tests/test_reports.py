@@ -178,6 +178,7 @@ RESTATED = [
     ("daily_totals", report_jobs.daily_totals, R.DAILY_TOTALS_SQL),
     ("category_breakdown", report_jobs.category_breakdown, R.CATEGORY_BREAKDOWN_SQL),
     ("service_trend", report_jobs.service_trend, R.SERVICE_TREND_SQL),
+    ("regional_service_trend", report_jobs.regional_service_trend, R.REGIONAL_SERVICE_TREND_SQL),
     ("hourly_timeline", report_jobs.hourly_timeline, R.HOURLY_TIMELINE_SQL),
     ("daily_series", report_jobs.daily_series, R.DAILY_SERIES_SQL),
     ("hotspots", report_jobs.hotspots, R.HOTSPOTS_SQL),
