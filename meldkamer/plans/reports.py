@@ -243,3 +243,8 @@ def dashboard(spark: SparkSession, tables_dir: str, region: str | None = None) -
 def region_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard row of every region and day at once."""
     return D.region_day_report(_incidents(spark, tables_dir), read_stored_analyses(spark, tables_dir))
+
+
+def store_problem_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many stored rows break each rule of ``store_validation``."""
+    return Q.problem_counts(Q.store_validation(_incidents(spark, tables_dir)))

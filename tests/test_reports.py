@@ -331,3 +331,9 @@ def test_region_day_report_equals_filtered_dashboards(spark, data_root):
     blank = {r["day"]: r["n"] for r in incidents.where(F.col("region") == "").groupBy(F.to_date("timestamp").alias("day")).agg(F.count("*").alias("n")).collect()}
     got_blank = {r["day"]: r["total_incidents"] for r in report.where((F.col("region") == "") & (F.col("total_incidents") > 0)).collect()}
     assert got_blank == blank
+
+
+def test_store_problem_counts_sum_the_violations(spark, data_root):
+    path = f"{data_root}/odd"
+    counts = {r["problem"]: r["rows"] for r in report_jobs.store_problem_counts(spark, path).collect()}
+    assert sum(counts.values()) == report_jobs.store_validation(spark, path).count() > 0
