@@ -121,9 +121,16 @@ def test_command_line_analyze(spark, tmp_path, capsys):
     assert isinstance(load_analyzer("meldkamer.operators.insights:RuleAnalyzer"), RuleAnalyzer)
     tables = tmp_path / "tables"
     incidents_frame(spark, _rows("2024-04-01", ["Politie", "Ambulance"], n=2)).write.parquet(str(tables / "incidents.parquet"))
-    main(["analyze", "--tables", str(tables), "--store", str(tmp_path / "store"), "--day", "2024-04-01"])
+    args = ["analyze", "--tables", str(tables), "--store", str(tmp_path / "store"), "--day", "2024-04-01"]
+    main(args)
     assert "2024-04-01" in capsys.readouterr().out
-    assert AnalysisStore(spark, str(tmp_path / "store")).read().count() == 1
+    store = AnalysisStore(spark, str(tmp_path / "store"))
+    first = store.read().first()["created_at"]
+    main(args)
+    assert "2024-04-01" not in capsys.readouterr().out
+    main(args + ["--force"])
+    assert "2024-04-01" in capsys.readouterr().out
+    assert store.read().count() == 1 and store.read().first()["created_at"] >= first
 
 
 def test_journaled_answers_are_not_requested_again(tmp_path):
