@@ -12,7 +12,8 @@ aggregate, and the time-ordered steps run per ``(region, line, hour bucket)``
 with rows near a bucket's start copied to the bucket before, so a hot
 ``(region, line)`` is split across many tasks.  Components are then found
 with alternating large-star and small-star rounds (Kiveris et al., 2014),
-each a handful of aggregates and joins, checkpointed between rounds.
+each a handful of aggregates and joins, written to the shared checkpoint
+folder between rounds.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meldkamer.session import fresh_folder
+
 LINK_WINDOW_SECONDS = 30 * 60
 BUCKET_SECONDS = 60 * 60
-MAX_ROUNDS = 60
 
 
 def alert_links(
@@ -95,22 +97,27 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Every node points to one root, and no root points anywhere."""
-    multi = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    chained = edges.join(edges.select(F.col("a").alias("b")), "b", "left_semi")
-    return multi.isEmpty() and chained.isEmpty()
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("root")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("root"))
+    )
+    roles = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("root").alias("root"))
+    return roles.where(F.col("out") + F.col("root") > 1).isEmpty()
+
+
+def _written(edges: DataFrame) -> DataFrame:
+    """``edges`` as a table in the shared checkpoint folder, so no round recomputes an earlier one."""
+    spark = edges.sparkSession
+    path = fresh_folder(spark, "components")
+    edges.write.parquet(path)
+    return spark.read.schema(edges.schema).parquet(path)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``edges``; ``root`` is its component's smallest node."""
-    current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
-        F.col("a") != F.col("b")
-    ).distinct().checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
-        current = _small_star(_large_star(current)).checkpoint()
-    else:
-        raise RuntimeError("connected components did not converge")
+    pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    current = _written(pairs.where(F.col("a") != F.col("b")).distinct())
+    while not _is_star_forest(current):
+        current = _written(_small_star(_large_star(current)))
     roots = current.select(F.col("b").alias("node")).distinct().withColumn("root", F.col("node"))
     return current.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
 
