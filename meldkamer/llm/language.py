@@ -36,6 +36,8 @@ _SLOTS = 1 << 16
 _PIECE = 1 << 18
 # Overlapping triples repeat each other: three of them count as one observation.
 _TRIPLE_WEIGHT = 1 / 3
+# Weight of a text among its language's counts, in triples; all of a longer text's triples share it.
+MOST_TRIPLES = 1000
 # Digits, signs and white space say nothing about the language.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -72,12 +74,14 @@ def triple_counts(docs: DataFrame, declared: str, languages: tuple[str, ...]) ->
     """Letter triples of all texts that declare each language: one row of counts per language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(languages), _SLOTS), dtype=np.int64)
+        totals = np.zeros((len(languages), _SLOTS))
         for batch in batches:
-            spoken = np.array(batch.column("language").to_pylist(), dtype=np.int64)
-            for slots, owner in _triples(_texts(batch)):
+            spoken, texts = np.array(batch.column("language").to_pylist(), dtype=np.int64), _texts(batch)
+            # Long texts weigh no more than others, so one with a wrong declaration does little harm.
+            weight = np.array([min(1.0, MOST_TRIPLES / (len(text) + 1)) for text in texts])
+            for slots, owner in _triples(texts):
                 flat = spoken[owner] * _SLOTS + slots
-                totals += np.bincount(flat, minlength=totals.size).reshape(totals.shape)
+                totals += np.bincount(flat, weight[owner], totals.size).reshape(totals.shape)
         language, slot = np.nonzero(totals)
         yield pa.RecordBatch.from_arrays(
             [pa.array(language), pa.array(slot), pa.array(totals[language, slot])], names=["language", "slot", "n"]
@@ -85,7 +89,7 @@ def triple_counts(docs: DataFrame, declared: str, languages: tuple[str, ...]) ->
 
     number = F.array_position(F.array(*map(F.lit, languages)), F.lower(F.substring(declared, 1, 2))) - 1
     labelled = docs.select(number.alias("language"), "text").where("language >= 0 and text is not null")
-    counts = labelled.mapInArrow(count, "language long, slot long, n long")
+    counts = labelled.mapInArrow(count, "language long, slot long, n double")
     # At most one row for each language and slot comes back.
     found = counts.groupBy("language", "slot").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros((len(languages), _SLOTS))
