@@ -29,7 +29,7 @@ def rows():
 
 def test_text_outweighs_a_wrong_declaration(spark, rows):
     odd = [(900, None, "en", "a.example", "x"), (901, " 12 !\n", "en", "a.example", "x"), (None, speech("fr", 1, 30), None, None, "x"),
-           (902, " ".join("".join(random.Random(i).choices("абвгдежзиклмнопрстуфхцчшщ", k=6)) for i in range(60)), "en", "a.example", "x"), (903, speech("fr", 2, 90_000), "en", "a.example", "x")]
+           (902, "".join(map(chr, random.Random(1).sample(range(0x4E00, 0x9000), 400))), "en", "a.example", "x"), (903, speech("fr", 2, 90_000), "en", "a.example", "x")]
     got = {r.doc_id: r for r in identify_languages(spark.createDataFrame(rows + odd, SCHEMA), languages=("en", "fr")).collect()}
     assert len(got) == len(rows) + len(odd)
     assert all(got[i].accepted and got[i].language == ("en" if i % 3 else "fr") for i, *_ in rows)
