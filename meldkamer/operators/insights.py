@@ -26,6 +26,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterator
+from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,15 +131,55 @@ class CallJournal:
 
 
 def _call(analyzer: Analyzer, journal: CallJournal, level: str, key: str, record: dict):
-    cached = journal.get(key)
-    if cached is not None:
-        return cached, None
-    try:
-        answer = analyzer(level, record)
-    except Exception as exc:
-        return None, f"{type(exc).__name__}: {exc}"
-    journal.put(key, answer)
-    return answer, None
+    """The analyzer's fields and no error, or none and the error.
+
+    Failures and answers of the wrong form are journaled like answers, so a
+    task that runs again repeats no call.
+    """
+    known = journal.get(key)
+    if known is None:
+        try:
+            known = {"fields": _FIELDS[level](analyzer(level, record)), "error": None}
+        except Exception as exc:
+            known = {"fields": None, "error": f"{type(exc).__name__}: {exc}"}
+        journal.put(key, known)
+    return known["fields"], known["error"]
+
+
+def _cluster_fields(answer: dict) -> dict:
+    return {
+        "severity_assessment": answer.get("severity_assessment"),
+        "key_patterns": [str(p) for p in answer.get("key_patterns") or []],
+    }
+
+
+def _day_fields(answer: dict) -> dict:
+    highlights = [
+        {
+            "title": h.get("title"),
+            "description": h.get("description"),
+            "severity": h.get("severity"),
+            "affected_areas": [str(a) for a in h.get("affected_areas") or []],
+        }
+        for h in answer.get("highlights") or []
+    ]
+    trends = [
+        {
+            "name": t.get("name"),
+            "description": t.get("description"),
+            "evidence": [str(e) for e in t.get("evidence") or []],
+        }
+        for t in answer.get("trends") or []
+    ]
+    return {
+        "summary": answer.get("summary"),
+        "recommendations": [str(r) for r in answer.get("recommendations") or []],
+        "highlights": highlights,
+        "trends": trends,
+    }
+
+
+_FIELDS = {"cluster": _cluster_fields, "day": _day_fields}
 
 
 def _plain(value):
@@ -218,10 +259,7 @@ def enrich_clusters(
                 record = {k: _plain(v) for k, v in rec.items()}
                 key = f"cluster|{record['day']}|{record['service_type']}|{record['prompt']}"
                 answer, error = _call(analyzer, journal, "cluster", key, record)
-                severity = patterns = None
-                if answer is not None:
-                    severity = answer.get("severity_assessment")
-                    patterns = [str(p) for p in (answer.get("key_patterns") or [])]
+                answer = answer or {"severity_assessment": None, "key_patterns": None}
                 out.append(
                     {
                         "day": record["day"],
@@ -229,8 +267,7 @@ def enrich_clusters(
                         "incident_count": record["incident_count"],
                         "peak_hours": record["peak_hours"],
                         "regions": record["regions"],
-                        "severity_assessment": severity,
-                        "key_patterns": patterns,
+                        **answer,
                         "error": error,
                     }
                 )
@@ -307,35 +344,8 @@ def enrich_days(
                 record["date"] = record.pop("day")
                 key = f"day|{record['date']}|{record['prompt']}"
                 answer, error = _call(analyzer, journal, "day", key, record)
-                row = {
-                    "date": record["date"],
-                    "total_incidents": record["total_incidents"],
-                    "summary": None,
-                    "recommendations": None,
-                    "highlights": None,
-                    "trends": None,
-                    "error": error,
-                }
-                if answer is not None:
-                    row["summary"] = answer.get("summary")
-                    row["recommendations"] = [str(r) for r in answer.get("recommendations") or []]
-                    row["highlights"] = [
-                        {
-                            "title": h.get("title"),
-                            "description": h.get("description"),
-                            "severity": h.get("severity"),
-                            "affected_areas": [str(a) for a in h.get("affected_areas") or []],
-                        }
-                        for h in answer.get("highlights") or []
-                    ]
-                    row["trends"] = [
-                        {
-                            "name": t.get("name"),
-                            "description": t.get("description"),
-                            "evidence": [str(e) for e in t.get("evidence") or []],
-                        }
-                        for t in answer.get("trends") or []
-                    ]
+                answer = answer or dict.fromkeys(("summary", "recommendations", "highlights", "trends"))
+                row = {"date": record["date"], "total_incidents": record["total_incidents"], **answer, "error": error}
                 out.append(row)
             if out:
                 yield pd.DataFrame(out)
@@ -362,9 +372,14 @@ def refresh_daily_insights(
     pending = pending_analysis_days(incidents, store.stored_dates(), force)
     if days:
         pending = pending.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
-    scoped = incidents.join(
-        pending, F.to_date(incidents["timestamp"]) == pending["day"], "left_semi"
-    )
+    # Bounded by the calendar; as literals they reach the scan.
+    wanted = sorted(r.day for r in pending.select("day").collect() if r.day is not None)
+    time = F.col("timestamp")
+    scoped = incidents.where(F.to_date(time).isin(wanted) if wanted else F.lit(False))
+    if wanted:
+        start = F.lit(wanted[0].isoformat()).cast("timestamp_ntz")
+        end = F.lit((wanted[-1] + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
+        scoped = scoped.where((time >= start) & (time < end))
     journal = fresh_folder(spark, "analyzer-calls")
     assessed = enrich_clusters(
         cluster_prompts(service_clusters(scoped)), analyzer, max_concurrent, journal

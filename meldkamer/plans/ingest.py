@@ -203,8 +203,8 @@ def scheduled_ingest(
     """
     configure(spark)
     store = IncidentStore(spark, tables_dir, append_path)
-    job = StreamIngest(store, S.read_crawl_runs(spark, landing_dir), f"{work_path}/state")
-    pages = stream_listing_pages(spark, landing_dir, glob="listing_pages*.parquet")
+    job = StreamIngest(store, lambda: S.read_crawl_runs(spark, landing_dir), f"{work_path}/state")
+    pages = stream_listing_pages(spark, f"{landing_dir.rstrip('/')}/listing_pages*.parquet")
     query = start_stream_ingest(pages, job, f"{work_path}/checkpoint", {"availableNow": True})
     query.awaitTermination()
     return job.batch_counts(spark).orderBy(F.col("batch_id"))

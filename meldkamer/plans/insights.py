@@ -17,8 +17,11 @@ def _incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seeded_store(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> A.AnalysisStore:
-    """A per-date analysis store holding the folder's stored analyses."""
-    store = A.AnalysisStore(spark, store_path or fresh_folder(spark, "analysis-store"))
+    """A per-date analysis store; a new one starts with the folder's stored analyses."""
+    path = store_path or fresh_folder(spark, "analysis-store")
+    store = A.AnalysisStore(spark, path)
+    if S.path_exists(spark, path):
+        return store
     flat = (
         S.read_incident_analysis(spark, tables_dir),
         S.read_incident_highlights(spark, tables_dir),
@@ -78,5 +81,5 @@ def scheduled_daily_analysis(
 ) -> DataFrame:
     """Entry point for a daily scheduler: analyse pending (or given) days into the store."""
     configure(spark)
-    store = A.AnalysisStore(spark, store_path)
+    store = seeded_store(spark, tables_dir, store_path)
     return I.refresh_daily_insights(_incidents(spark, tables_dir), store, analyzer, force, days)

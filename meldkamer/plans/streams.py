@@ -21,21 +21,26 @@ from meldkamer.streaming.sources import stream_incidents, stream_listing_pages
 DRAIN = {"availableNow": True}
 
 
+def _table(tables_dir: str, name: str) -> str:
+    """A table's path as a pattern, which Spark streams from a file as well as from a folder."""
+    return f"{tables_dir.rstrip('/')}/{name}[.]parquet"
+
+
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return stream_listing_pages(spark, tables_dir, glob="listing_pages.parquet")
+    return stream_listing_pages(spark, _table(tables_dir, "listing_pages"))
 
 
 def _incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return stream_incidents(spark, tables_dir, glob="incidents.parquet")
+    return stream_incidents(spark, _table(tables_dir, "incidents"))
 
 
 def stream_ingest_pages(spark: SparkSession, tables_dir: str, work_path: str | None = None) -> DataFrame:
     """Ingest the folder's pages as a stream; return every row the stream appended."""
     work = work_path or fresh_folder(spark, "stream-ingest")
     store = IncidentStore(spark, tables_dir, f"{work}/store")
-    job = stream_ingest.StreamIngest(store, S.read_crawl_runs(spark, tables_dir), f"{work}/state")
+    job = stream_ingest.StreamIngest(store, lambda: S.read_crawl_runs(spark, tables_dir), f"{work}/state")
     query = stream_ingest.start_stream_ingest(_pages(spark, tables_dir), job, f"{work}/checkpoint", DRAIN)
     query.awaitTermination()
     return store.appended().select(*KEY, "details", "raw_timestamp", "day")

@@ -59,5 +59,8 @@ def filesystem_for(path: str):
     from pyarrow import fs as pafs
 
     if "://" in path and not path.startswith("file:"):
+        # Hadoop's names for the S3 connector are unknown to pyarrow.
+        for scheme in ("s3a://", "s3n://"):
+            path = path.replace(scheme, "s3://", 1) if path.startswith(scheme) else path
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")

@@ -48,26 +48,27 @@ _STRUCTURE = frozenset({"table", "tr", "td", "th"})
 # One pass over the markup: comments, declarations and processing
 # instructions are skipped; script and style bodies are raw text; any other
 # '<' followed by a letter opens or closes a tag.  Attribute values may be
-# quoted and contain '>'.
+# quoted and contain '>'.  Attributes never backtrack, so a tag that is cut off
+# costs no more than its length.
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
       | <!\[CDATA\[.*?(?:\]\]>|\Z)
       | <[!?][^>]*>?
-      | <(?P<raw>script|style)\b(?:[^'">]+|"[^"]*"|'[^']*')*>(?P<rawtext>.*?)(?:</(?P=raw)\s*>|\Z)
-      | <(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^'">]+|"[^"]*"|'[^']*')*)>
+      | <(?P<raw>script|style)\b(?:[^'">]++|"[^"]*+"|'[^']*+')*+>(?P<rawtext>.*?)(?:</(?P=raw)\s*>|\Z)
+      | <(?P<end>/)?(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^'">]++|"[^"]*+"|'[^']*+')*+)>
     """,
     re.S | re.I | re.X,
 )
-_CLASS_ATTR = re.compile(
-    r"""(?:^|[\s/])class\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I
-)
+# One attribute with its value; a quoted value is taken whole, whatever it holds.
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
 
 
 def _has_class(attrs: str) -> bool:
-    for m in _CLASS_ATTR.finditer(attrs):
-        value = next((g for g in m.groups() if g is not None), None)
-        if value and html_unescape(value):
-            return True
+    for m in _ATTRIBUTE.finditer(attrs):
+        name, *values = m.groups()
+        if name.lower() == "class":
+            value = next((v for v in values if v is not None), None)
+            return bool(value and html_unescape(value))
     return False
 
 

@@ -7,8 +7,8 @@ DataFrames: Catalyst prunes columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -83,8 +83,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
+    """Whether Spark finds ``path``; without a scheme that is on the default file system."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -95,25 +94,31 @@ def _read(spark: SparkSession, schema: T.StructType, paths: Sequence[str]) -> Da
     present = [p for p in paths if path_exists(spark, p)]
     if not present:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*present)
+    parts = [spark.read.schema(schema).parquet(path).select(*schema.fieldNames()) for path in present]
+    return reduce(DataFrame.unionByName, parts)
 
 
-def read_incidents(spark: SparkSession, tables_dir: str, extra_paths: Sequence[str] = ()) -> DataFrame:
-    """The stored incident table; a table that does not exist yet reads as empty.
+def appended_path(tables_dir: str) -> str:
+    """Where ingest appends new incidents so that the reports on ``tables_dir`` include them."""
+    return f"{tables_dir.rstrip('/')}/incidents_appended"
 
-    ``extra_paths`` name further Parquet folders holding rows appended by
-    ingest (partitioned by ``day``); they are read with the same columns.
-    """
-    paths = [table_path(tables_dir, "incidents"), *extra_paths]
-    return _read(spark, INCIDENTS_SCHEMA, paths)
+
+def read_first_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The incident table without rows appended by ingest; one that does not exist yet is empty."""
+    return _read(spark, INCIDENTS_SCHEMA, [table_path(tables_dir, "incidents")])
+
+
+def read_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored incidents: the table and the rows ingest appended beside it."""
+    return _read(spark, INCIDENTS_SCHEMA, [table_path(tables_dir, "incidents"), appended_path(tables_dir)])
 
 
 def read_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _read(spark, LISTING_PAGES_SCHEMA, [table_path(tables_dir, "listing_pages")])
+    return spark.read.schema(LISTING_PAGES_SCHEMA).parquet(table_path(tables_dir, "listing_pages"))
 
 
 def read_crawl_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _read(spark, CRAWL_RUNS_SCHEMA, [table_path(tables_dir, "crawl_runs")])
+    return spark.read.schema(CRAWL_RUNS_SCHEMA).parquet(table_path(tables_dir, "crawl_runs"))
 
 
 def read_incident_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:

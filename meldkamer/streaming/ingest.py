@@ -11,6 +11,8 @@ at the same place as in one batch over all pages.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,9 +26,13 @@ from meldkamer.streaming.counts import UpdateLog
 
 
 class StreamIngest:
-    """State and side tables of one continuous ingest, all below ``work_path``."""
+    """State and side tables of one continuous ingest, all below ``work_path``.
+
+    ``crawl_runs`` may be a function: it is called for every batch, so runs
+    started after the stream have their cutoffs too.
+    """
 
-    def __init__(self, store: IncidentStore, crawl_runs: DataFrame, work_path: str) -> None:
+    def __init__(self, store: IncidentStore, crawl_runs: DataFrame | Callable[[], DataFrame], work_path: str) -> None:
         self.store = store
         self.crawl_runs = crawl_runs
         self.work_path = work_path.rstrip("/")
@@ -56,7 +62,8 @@ class StreamIngest:
         ).write.mode("overwrite").parquet(parsed_path)
         parsed = spark.read.parquet(parsed_path)
 
-        found = IN.run_stop_pages(PG.page_summary(parsed), self.crawl_runs)
+        runs = self.crawl_runs() if callable(self.crawl_runs) else self.crawl_runs
+        found = IN.run_stop_pages(PG.page_summary(parsed), runs)
         known = self._known_stops(spark, batch_id)
         if known is not None:
             found = found.unionByName(known.join(found.select("run_id"), "run_id", "left_semi"))

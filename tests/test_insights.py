@@ -151,4 +151,4 @@ def test_journaled_answers_are_not_requested_again(tmp_path):
     failed, error = _call(analyzer, journal, "cluster", "k2", {"day": "bad"})
     retried, _ = _call(analyzer, journal, "cluster", "k2", {"day": "bad"})
     assert failed is None and retried is None and error.startswith("ValueError")
-    assert calls.count(("cluster", "bad")) == 2
+    assert calls.count(("cluster", "bad")) == 1
