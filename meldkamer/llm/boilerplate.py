@@ -25,9 +25,8 @@ def _lines(text: str) -> Column:
 
 
 def _line_key(line: Column) -> Column:
-    """What makes two lines the same; null for a blank line."""
-    bare = F.trim(F.translate(line, "\t\r\f\v", "    "))
-    return F.when(bare != "", F.xxhash64(bare))
+    """What makes two lines the same: a hash of the line without outer white space."""
+    return F.xxhash64(F.btrim(line, F.lit(" \t\r\f\v")))
 
 
 def shared_lines(docs: DataFrame, site: str = "source", least_sites: int = LEAST_SITES) -> DataFrame:
@@ -35,7 +34,7 @@ def shared_lines(docs: DataFrame, site: str = "source", least_sites: int = LEAST
     lines = docs.select(
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
         F.explode(F.array_distinct(F.transform(_lines("text"), _line_key))).alias("line"),
-    ).where(F.col("line").isNotNull())
+    ).where(F.col("line") != F.xxhash64(F.lit("")))
     spread = lines.groupBy("line").agg(
         F.count(F.lit(1)).alias("times"), F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites")
     )
@@ -70,12 +69,15 @@ def without_shared_lines(docs: DataFrame, site: str = "source", least_sites: int
     found = each.join(shared, "line").groupBy("doc_id").agg(F.collect_set("line").alias("shared_lines_found"))
     joined = docs.drop("n_removed").join(found, "doc_id", "left")
 
-    lines = _lines("text")
-    stays = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("shared_lines_found", _line_key(line)), F.lit(False)))
-    text = F.array_join(stays, "\n")
-    changes = F.col("shared_lines_found").isNotNull() & (F.length(text) * 2 > F.length("text"))
-    removed = F.when(changes, F.size(lines) - F.size(stays)).otherwise(0).cast("long")
-    kept = [F.when(changes, text).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "n_removed"]
+    # Columns of their own, so that each is computed once.
+    found = F.col("shared_lines_found")
+    stays = F.filter(_lines("text"), lambda line: ~F.array_contains(found, _line_key(line)))
+    joined = joined.withColumn("lines_that_stay", F.when(found.isNotNull(), stays))
+    joined = joined.withColumn("shorter_text", F.array_join("lines_that_stay", "\n"))
+    changes = F.coalesce(F.length("shorter_text") * 2 > F.length("text"), F.lit(False))
+    n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
+    removed = F.when(changes, n_lines - F.size("lines_that_stay")).otherwise(0).cast("long")
+    kept = [F.when(changes, F.col("shorter_text")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "n_removed"]
     return joined.select(*kept, removed.alias("n_removed"))
 
 
