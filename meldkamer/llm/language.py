@@ -176,9 +176,9 @@ def identify_languages(
         .withColumn("suffix", suffix)
     )
     suffixes = sites.groupBy("suffix").agg(_sums("sums", options).alias("sums"), F.sum("n").alias("n"))
-    corpus = suffixes.agg(_sums("sums", options).alias("all_sums"), F.sum("n").alias("all_n"))
-    overall = F.transform("all_sums", lambda x: (x + 1) / (F.col("all_n") + options))
-    suffixes = suffixes.join(F.broadcast(corpus)).select("suffix", _smoothed("sums", "n", overall).alias("wider"))
+    corpus = suffixes.agg(_sums("sums", options).alias("all_sums"), F.sum("n").alias("all_n")).first()
+    overall = F.array(*(F.lit(((x or 0.0) + 1) / ((corpus.all_n or 0) + options)) for x in corpus.all_sums))
+    suffixes = suffixes.select("suffix", _smoothed("sums", "n", overall).alias("wider"))
     priors = sites.join(suffixes, "suffix").select("site", _smoothed("sums", "n", F.col("wider")).alias("prior"))
 
     wrong = (1 - DECLARED_RIGHT) / (options - 1)

@@ -159,10 +159,10 @@ def judge_texts(docs: DataFrame, labels: DataFrame, site: str = "source", path:
 
     paths = read.groupBy("site", "path").agg(F.count(F.lit(1)).alias("n"), *(F.sum(_chance(F.col(c))).alias(c) for c in _LABELS))
     sites = paths.groupBy("site").agg(F.sum("n").alias("site_n"), *(F.sum(c).alias(f"site_{c}") for c in _LABELS))
-    corpus = sites.agg(F.sum("site_n").alias("all_n"), *(F.sum(f"site_{c}").alias(f"all_{c}") for c in _LABELS))
-    priors = paths.join(sites, "site").join(F.broadcast(corpus))
+    corpus = sites.agg(F.sum("site_n").alias("all_n"), *(F.sum(f"site_{c}").alias(f"all_{c}") for c in _LABELS)).first()
+    priors = paths.join(sites, "site")
     for c in _LABELS:
-        overall = F.col(f"all_{c}") / F.col("all_n")
+        overall = F.lit((corpus[f"all_{c}"] or 0.5) / (corpus.all_n or 1))
         of_site = (F.col(f"site_{c}") + PRIOR_TEXTS * overall) / (F.col("site_n") + PRIOR_TEXTS)
         of_path = (F.col(c) + PRIOR_TEXTS * of_site) / (F.col("n") + PRIOR_TEXTS)
         priors = priors.withColumn(f"path_{c}", SITE_WEIGHT * (_log_odds(of_path) - _log_odds(overall)))
