@@ -9,8 +9,10 @@ distance by more than that error are dropped, so most cost a fraction of a full
 comparison.  The survivors' distances are computed exactly, on the original
 vectors in double precision.
 
-Lists and queries are split into blocks, so a list that holds much of the table
-is searched by many tasks.
+Lists are dealt to shards of about ``BLOCK`` vectors, so a query is sent once to
+each shard that holds some of its lists rather than once to each list.  Shards and
+queries are split into blocks, so a list that holds much of the table is searched
+by many tasks.
 """
 
 from __future__ import annotations
@@ -29,8 +31,9 @@ from meldkamer.sources.html_rows import ship_package
 FIT_VECTORS = 20_000
 MOST_LISTS = 4096
 FIT_ROUNDS = 8
-# Share of the lists that a query looks at.
-PROBED = 0.25
+# Share of the lists that a query looks at.  Neighbours of vectors that hardly
+# cluster lie in many lists: a quarter of the lists holds only two thirds of them.
+PROBED = 0.8
 # Vectors, and queries, that one task compares.
 BLOCK = 4096
 COLUMNS = 16
@@ -79,13 +82,15 @@ def _assigned(vectors: DataFrame, centres: np.ndarray, lists: int) -> DataFrame:
     return vectors.mapInArrow(assign, "vec_id long, vector array<double>, lists array<int>")
 
 
-def _scan(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple]:
-    """The nearest vectors of one block to each query."""
+def _scan(
+    queries: np.ndarray, query_ids: np.ndarray, probed: list, vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, k: int
+) -> Iterator[tuple]:
+    """The nearest vectors of one block to each query, from the lists that it probes."""
     size = vectors.shape[1]
     rotation = _rotation(size)
     columns = np.ascontiguousarray((vectors @ rotation).T)
-    for query, turned, query_id in zip(queries, queries @ rotation, query_ids, strict=True):
-        left = np.flatnonzero(ids != query_id)
+    for query, turned, query_id, own in zip(queries, queries @ rotation, query_ids, probed, strict=True):
+        left = np.flatnonzero(np.isin(lists, own) & (ids != query_id))
         # The first candidates, compared in full, give the distance to beat.
         first = left[: 4 * k]
         limit = np.partition(((vectors[first] - query) ** 2).sum(axis=1), min(k, len(first)) - 1)[min(k, len(first)) - 1] if len(first) >= k else np.inf
@@ -106,8 +111,9 @@ def _search(k: int):
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         rows = []
         if queries.num_rows and vectors.num_rows:
-            sides = [(np.array(t.column("vector").to_pylist(), dtype=float), t.column("vec_id").to_numpy()) for t in (queries, vectors)]
-            rows = list(_scan(*sides[0], *sides[1], k))
+            points, others = (np.array(t.column("vector").to_pylist(), dtype=float) for t in (queries, vectors))
+            asked = points, queries.column("vec_id").to_numpy(), queries.column("lists").to_pylist()
+            rows = list(_scan(*asked, others, vectors.column("vec_id").to_numpy(), vectors.column("list").to_numpy(), k))
         columns = zip(*rows, strict=True) if rows else ([], [], [])
         types = (pa.int64(), pa.int64(), pa.float64())
         return pa.table([pa.array(c, type=t) for c, t in zip(columns, types, strict=True)], names=["query_id", "vec_id", "score"])
@@ -151,17 +157,25 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     centres = fit_centres(table, count)
     probed = max(1, round(PROBED * len(centres)))
+    shards = min(len(centres), -(-count // BLOCK))
+
+    def shard(number: Column) -> Column:
+        return F.pmod(number, F.lit(shards))
+
     listed = _assigned(table, centres, 1).select("vec_id", "vector", F.get("lists", F.lit(0)).alias("list"))
+    listed = stored(listed.withColumn("shard", shard(F.col("list"))), "listed")
     asked = _assigned(usable_vectors(queries), centres, probed)
-    listed, asked = stored(listed, "listed"), stored(asked.withColumn("list", F.explode("lists")).drop("lists"), "asked")
-
-    blocks = listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("v_blocks"))
-    rounds = asked.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("q_blocks"))
-    # One row for each list, MOST_LISTS at most.
-    sizes = F.broadcast(blocks.join(rounds, "list"))
-    left = asked.join(sizes, "list").select("vec_id", "vector", "list", _own_block("q_blocks").alias("q"), _each_block("v_blocks").alias("v"))
-    right = listed.join(sizes, "list").select("vec_id", "vector", "list", _own_block("v_blocks").alias("v"), _each_block("q_blocks").alias("q"))
-    found = left.groupBy("list", "q", "v").cogroup(right.groupBy("list", "q", "v")).applyInArrow(_search(k), RESULT_SCHEMA)
+    asked = asked.withColumn("shard", F.explode(F.array_distinct(F.transform("lists", shard))))
+    asked = stored(asked.withColumn("lists", F.filter("lists", lambda number: shard(number) == F.col("shard"))), "asked")
+
+    blocks = listed.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("v_blocks"))
+    rounds = asked.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("q_blocks"))
+    # One row for each shard, MOST_LISTS at most.
+    sizes = F.broadcast(blocks.join(rounds, "shard"))
+    left = asked.join(sizes, "shard").select("vec_id", "vector", "lists", "shard", _own_block("q_blocks").alias("q"), _each_block("v_blocks").alias("v"))
+    right = listed.join(sizes, "shard").select("vec_id", "vector", "list", "shard", _own_block("v_blocks").alias("v"), _each_block("q_blocks").alias("q"))
+    task = ["shard", "q", "v"]
+    found = left.groupBy(*task).cogroup(right.groupBy(*task)).applyInArrow(_search(k), RESULT_SCHEMA)
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -40,6 +40,16 @@ def test_recall_and_exact_scores(spark):
     assert got[1000] == want[1000]  # ties go by id
 
 
+def test_recall_without_clusters(spark):
+    points = np.random.default_rng(2).normal(size=(6000, 32))
+    table = spark.createDataFrame([(i, p.tolist(), "x") for i, p in enumerate(points)], SCHEMA)
+    got = {}
+    for r in nearest_neighbours(table, table.where("vec_id % 50 = 0")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    want = brute_force([(i, p, "x") for i, p in enumerate(points.tolist())], range(0, 6000, 50))
+    assert sum(len(got[q] & {i for i, _ in want[q]}) for q in want) >= 0.9 * 10 * len(want)
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(1, [1.0, 2.0], "x"), (2, [1.0, 3.0], "x")], SCHEMA)
     assert [tuple(r) for r in nearest_neighbours(table, table).orderBy("query_id").collect()] == [(1, 1, 2, 1.0), (2, 1, 1, 1.0)]
