@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from meldkamer.operators.analyses import AnalysisStore, pending_analysis_days
 from meldkamer.operators.profiles import day_stats, service_clusters
-from meldkamer.session import filesystem_for, fresh_folder
+from meldkamer.session import filesystem_for, fresh_folder, qualified
 from meldkamer.sources.html_rows import ship_package
 
 Analyzer = Callable[[str, dict], dict]
@@ -98,10 +98,15 @@ class RuleAnalyzer:
 
 
 class CallJournal:
-    """Answers already received, keyed by call, in a folder every executor can reach."""
+    """Answers already received, keyed by call, in a folder every executor can reach.
+
+    Answers serve every later run on the same folder.  Failures count for this
+    journal object only: its tasks do not repeat them, the next run tries again.
+    """
 
     def __init__(self, root: str) -> None:
         self.root = root.rstrip("/")
+        self.run = uuid.uuid4().hex
 
     def _fs(self):
         return filesystem_for(self.root)
@@ -136,13 +141,13 @@ def _call(analyzer: Analyzer, journal: CallJournal, level: str, key: str, record
     Failures and answers of the wrong form are journaled like answers, so a
     task that runs again repeats no call.
     """
-    known = journal.get(key)
+    known = journal.get(key) or journal.get(f"{journal.run}|{key}")
     if known is None:
         try:
             known = {"fields": _FIELDS[level](analyzer(level, record)), "error": None}
         except Exception as exc:
             known = {"fields": None, "error": f"{type(exc).__name__}: {exc}"}
-        journal.put(key, known)
+        journal.put(f"{journal.run}|{key}" if known["error"] else key, known)
     return known["fields"], known["error"]
 
 
@@ -366,7 +371,8 @@ def refresh_daily_insights(
 
     Days already in the store are skipped unless ``force``; ``days`` narrows
     the candidates.  A day whose calls fail is neither returned nor stored, so
-    the next run picks it up again.
+    the next run picks it up again.  Answers are kept beside the store, so a run
+    that was stopped repeats no call when it starts again; ``force`` asks anew.
     """
     spark = incidents.sparkSession
     pending = pending_analysis_days(incidents, store.stored_dates(), force)
@@ -380,7 +386,7 @@ def refresh_daily_insights(
         start = F.lit(wanted[0].isoformat()).cast("timestamp_ntz")
         end = F.lit((wanted[-1] + timedelta(days=1)).isoformat()).cast("timestamp_ntz")
         scoped = scoped.where((time >= start) & (time < end))
-    journal = fresh_folder(spark, "analyzer-calls")
+    journal = fresh_folder(spark, "analyzer-calls") if force else qualified(spark, f"{store.path}_calls")
     assessed = enrich_clusters(
         cluster_prompts(service_clusters(scoped)), analyzer, max_concurrent, journal
     )

@@ -83,9 +83,15 @@ def dedupe_parsed_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IN.dedupe_parsed_incidents(_parsed(spark, tables_dir))
 
 
+def _stored_near(spark: SparkSession, tables_dir: str, parsed: DataFrame) -> DataFrame:
+    """The folder's stored incidents on the days that the parsed pages list."""
+    store = IncidentStore(spark, tables_dir, S.appended_path(tables_dir))
+    return stored_near(store, PG.assemble_incidents(parsed))
+
+
 def new_incidents_vs_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = _parsed(spark, tables_dir)
-    return IN.new_incidents_vs_store(parsed, S.read_incidents(spark, tables_dir))
+    parsed = _parsed_table(spark, tables_dir)
+    return IN.new_incidents_vs_store(parsed, _stored_near(spark, tables_dir, parsed))
 
 
 def fetch_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,8 +103,8 @@ def feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = _parsed(spark, tables_dir)
-    return AU.late_arrivals(parsed, S.read_incidents(spark, tables_dir))
+    parsed = _parsed_table(spark, tables_dir)
+    return AU.late_arrivals(parsed, _stored_near(spark, tables_dir, parsed))
 
 
 def lost_detail_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +131,7 @@ def _parsed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _planned_appends(spark: SparkSession, tables_dir: str):
     parsed = _parsed_table(spark, tables_dir)
     runs = S.read_crawl_runs(spark, tables_dir)
-    appended = IN.new_incidents(parsed, runs, S.read_incidents(spark, tables_dir))
+    appended = IN.new_incidents(parsed, runs, _stored_near(spark, tables_dir, parsed))
     return parsed, runs, appended
 
 

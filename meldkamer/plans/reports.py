@@ -8,6 +8,7 @@ callers pass their own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meldkamer.operators import analyses as A
 from meldkamer.operators import approx as X
@@ -217,22 +218,40 @@ def _stored_flat(spark: SparkSession, tables_dir: str):
     )
 
 
+def _analysis_store(spark: SparkSession, tables_dir: str) -> A.AnalysisStore | None:
+    """The folder's analysis store once the daily analysis has made one; it includes the flat tables' rows."""
+    configure(spark)
+    path = S.analyses_path(tables_dir)
+    return A.AnalysisStore(spark, path) if S.path_exists(spark, path) else None
+
+
+def _analysis_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _analysis_store(spark, tables_dir)
+    if store is None:
+        return S.read_incident_analysis(spark, tables_dir)
+    return store.read().withColumn("date", F.col("date").cast("string"))
+
+
 def read_stored_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.read_stored_analyses(*_stored_flat(spark, tables_dir))
+    store = _analysis_store(spark, tables_dir)
+    return A.read_stored_analyses(*_stored_flat(spark, tables_dir)) if store is None else store.read()
 
 
 def analysis_children(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _analysis_store(spark, tables_dir)
+    if store is not None:
+        return A.flatten_analyses(store.read())
     return A.analysis_children(*_stored_flat(spark, tables_dir))
 
 
 def pending_analysis_days(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
     incidents = _incidents(spark, tables_dir)
-    return A.pending_analysis_days(incidents, S.read_incident_analysis(spark, tables_dir), force)
+    return A.pending_analysis_days(incidents, _analysis_totals(spark, tables_dir), force)
 
 
 def analysis_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     incidents = _incidents(spark, tables_dir)
-    return A.analysis_staleness(incidents, S.read_incident_analysis(spark, tables_dir))
+    return A.analysis_staleness(incidents, _analysis_totals(spark, tables_dir))
 
 
 def dashboard(spark: SparkSession, tables_dir: str, region: str | None = None) -> DataFrame:

@@ -31,10 +31,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
-    return _qualified(spark, root).rstrip("/")
+    return qualified(spark, root).rstrip("/")
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme of the file system Spark resolves it to.
 
     A path without a scheme means the cluster's default file system to

@@ -103,6 +103,11 @@ def appended_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/incidents_appended"
 
 
+def analyses_path(tables_dir: str) -> str:
+    """Where the daily analysis stores its results so that the reports on ``tables_dir`` include them."""
+    return f"{tables_dir.rstrip('/')}/analyses"
+
+
 def read_first_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The incident table without rows appended by ingest; one that does not exist yet is empty."""
     return _read(spark, INCIDENTS_SCHEMA, [table_path(tables_dir, "incidents")])

@@ -83,9 +83,18 @@ class StreamIngest:
             F.to_date("timestamp").alias("day"),
         )
         new_path = f"{self.work_path}/batches/{batch_id}/new"
-        fresh.write.mode("overwrite").parquet(new_path)
+        # A replayed batch keeps the rows it found at first, so its counts stay
+        # true, and appends those that the stopped attempt did not.
+        replayed = path_exists(spark, f"{new_path}/_SUCCESS")
+        if not replayed:
+            fresh.write.mode("overwrite").parquet(new_path)
         new = spark.read.parquet(new_path)
-        self.store.append(new)
+        if replayed:
+            missing_path = f"{self.work_path}/batches/{batch_id}/missing"
+            IN.not_stored(new, stored).write.mode("overwrite").parquet(missing_path)
+            self.store.append(spark.read.parquet(missing_path))
+        else:
+            self.store.append(new)
         counts = spark.createDataFrame(
             [(batch_id,)], "batch_id bigint"
         ).select(

@@ -168,4 +168,4 @@ def test_replayed_batch_is_idempotent(spark, tmp_path):
     job.process(batch, 0)
     job.process(batch, 1)
     assert sorted(r["message"] for r in store.read().collect()) == ["melding A", "melding B"]
-    assert sorted((r["batch_id"], r["new"]) for r in job.batch_counts(spark).collect()) == [(0, 0), (1, 0)]
+    assert sorted((r["batch_id"], r["new"]) for r in job.batch_counts(spark).collect()) == [(0, 2), (1, 0)]
