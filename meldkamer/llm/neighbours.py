@@ -47,6 +47,11 @@ def _rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.Generator(np.random.PCG64(11)).standard_normal((size, size)))[0]
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    """Vectors of one length, without nulls, as the rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
 def _squared(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres**2).sum(axis=1)[None, :] - 2 * points @ centres.T
 
@@ -54,7 +59,7 @@ def _squared(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def fit_centres(vectors: DataFrame, count: int) -> np.ndarray:
     """Centres of about as many lists as the square root of ``count``, from a bounded sample."""
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_VECTORS).select("vector").toArrow()
-    points = np.array(sample.column("vector").to_pylist(), dtype=float)
+    points = _matrix(sample.column("vector").combine_chunks())
     lists = min(MOST_LISTS, max(1, int(np.sqrt(count))), len(points))
     centres = points[np.random.Generator(np.random.PCG64(12)).permutation(len(points))[:lists]]
     for _ in range(FIT_ROUNDS):
@@ -74,7 +79,7 @@ def _assigned(vectors: DataFrame, centres: np.ndarray, lists: int) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, BLOCK):
                 batch = whole.slice(start, BLOCK)
-                points = np.array(batch.column("vector").to_pylist(), dtype=float)
+                points = _matrix(batch.column("vector"))
                 distances = _squared(points, known.value)
                 nearest = np.argpartition(distances, lists - 1, axis=1)[:, :lists] if lists < len(known.value) else np.tile(np.arange(lists), (len(points), 1))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(nearest.astype(np.int32)))], names=["vec_id", "vector", "lists"])
@@ -111,7 +116,7 @@ def _search(k: int):
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         rows = []
         if queries.num_rows and vectors.num_rows:
-            points, others = (np.array(t.column("vector").to_pylist(), dtype=float) for t in (queries, vectors))
+            points, others = (_matrix(t.column("vector").combine_chunks()) for t in (queries, vectors))
             asked = points, queries.column("vec_id").to_numpy(), queries.column("lists").to_pylist()
             rows = list(_scan(*asked, others, vectors.column("vec_id").to_numpy(), vectors.column("list").to_numpy(), k))
         columns = zip(*rows, strict=True) if rows else ([], [], [])
