@@ -1,17 +1,12 @@
 """Benchmark items that occur in training documents, whole or slightly changed.
 
-Every document is cut into windows about the size of the benchmark's items, and
-each window gets a SimHash: 64 bits, each the majority of that bit among the
-hashes of the window's words.  Similar windows differ in few bits.
-
-Fingerprints within ``RADIUS`` bits are found through four blocks of 16 bits:
-if two differ in at most 7 bits, some block differs in one at most.  A table of
-all such block values of the benchmark tells which windows to compare, and no
-fingerprint within the radius is missed.  A candidate is confirmed by the exact
-similarity of its word shingles to the item's, weighted by their rarity.
-
-Windows start at every fourth word.  Each item has fingerprints for four
-starts, so one of them lines up with a window wherever the item stands.
+Texts are compared as sets of five-word shingles, weighted by their rarity.  An
+index holds all shingles of the items, and every shingle of a document is
+looked up in it.  A passage similar to an item shares most of the item's weight,
+so no such passage is missed, wherever words were put in, left out or changed.
+
+For an item whose weight occurs in a document, the passage is the one whose
+start and end make it most similar.
 """
 
 from __future__ import annotations
@@ -28,126 +23,127 @@ from meldkamer.llm.storage import read_table
 from meldkamer.llm.words import hashed_texts, shingles
 from meldkamer.sources.html_rows import ship_package
 
-STEP = 4
-RADIUS = 7
-BLOCKS = 4
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
-# Window sizes in words: multiples of STEP, each about a quarter above the last.
-SIZES = (4, 8, 12, 16, 20, 24, 32, 40, 52, 64, 80, 100, 124, 156, 196, 244)
 # Items that a task compares documents with at once; more take several passes.
 ITEMS_AT_ONCE = 2_000
-_WORDS_AT_ONCE = 1 << 14
+# Weights are whole numbers of this fraction, so that their sums are exact.
+_WEIGHT_UNIT = 2.0**-20
+_MARK_BITS = 20
 
 MATCH_SCHEMA = "doc_id long, item_id long, start_word long, end_word long, similarity double"
 
 
-def _bits(words: np.ndarray) -> np.ndarray:
-    return np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-
-
-def _fingerprints(words: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of the windows of ``size`` words that start at every fourth word."""
-    steps = len(words) // STEP
-    if steps * STEP < size:
-        return np.zeros(0, dtype=np.uint64)
-    sums = _bits(words[: steps * STEP]).reshape(steps, STEP, 64).sum(axis=1, dtype=np.int32)
-    return _windows(np.vstack((np.zeros((1, 64), dtype=np.int32), np.cumsum(sums, axis=0, dtype=np.int32))), size)
-
-
-def _windows(sums: np.ndarray, size: int) -> np.ndarray:
-    across = size // STEP
-    majority = (sums[across:] - sums[:-across]) * 2 > size
-    return np.packbits(majority, axis=1).view(np.uint64).ravel()
-
-
 @dataclass
 class Benchmark:
-    """Items with what is needed to find and confirm them."""
+    """Items with an index of their shingles."""
 
     ids: list[int]
-    words: list[np.ndarray]
-    weights: dict[int, float]  # of each shingle
-    sizes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]  # fingerprints, items, starts, block table
-
-    def similarity(self, item: int, passage: np.ndarray) -> float:
-        ours = set(shingles(self.words[item], SHINGLE_WORDS).tolist())
-        theirs = set(shingles(passage, SHINGLE_WORDS).tolist())
-        return self._weight(ours & theirs) / self._weight(ours | theirs)
-
-    def _weight(self, found: set[int]) -> float:
-        return sum(self.weights.get(shingle, self.weights[-1]) for shingle in found)
+    sizes: list[int]  # words in a shingle: fewer for items shorter than that
+    marks: np.ndarray  # whether any shingle begins with these bits
+    shingles: np.ndarray  # all distinct ones, sorted
+    weights: np.ndarray  # of each shingle
+    unknown: int  # weight of any other shingle
+    holders: list[np.ndarray]  # items with each shingle
+    own: list[np.ndarray]  # places in ``shingles`` of each item's
+    totals: np.ndarray  # weight of each item
 
 
-def _near_blocks(prints: np.ndarray) -> np.ndarray:
-    """For each block, which of its 65,536 values are within one bit of a fingerprint's."""
-    table = np.zeros((BLOCKS, 1 << 16), dtype=bool)
-    flips = np.concatenate(([0], 1 << np.arange(16))).astype(np.uint16)
-    parts = prints.view(np.uint16).reshape(-1, BLOCKS)
-    for block in range(BLOCKS):
-        table[block, (parts[:, block][:, None] ^ flips).ravel()] = True
-    return table
+def _weight(items: int, holders: np.ndarray | int) -> np.ndarray:
+    return np.rint((1 + np.log(items / holders)) / _WEIGHT_UNIT).astype(np.int64)
 
 
 def _prepared(items: list[tuple[int, np.ndarray]]) -> Benchmark:
-    """Fingerprints of all items, by the window size that fits each."""
-    times: dict[int, int] = {}
-    found: dict[int, list[tuple[int, int, int]]] = {}
-    for number, (_, words) in enumerate(items):
-        for shingle in set(shingles(words, SHINGLE_WORDS).tolist()):
-            times[shingle] = times.get(shingle, 0) + 1
-        fitting = [size for size in SIZES if size <= len(words) - STEP + 1]
-        for start in range(STEP if fitting else 0):
-            window = words[start : start + fitting[-1]]
-            found.setdefault(fitting[-1], []).append((int(_fingerprints(window, fitting[-1])[0]), number, start))
-    weights = {shingle: 1 + np.log(len(items) / n) for shingle, n in times.items()}
-    weights[-1] = 1 + np.log(max(len(items), 1))
-    sizes = {}
-    for size, rows in found.items():
-        prints = np.array([r[0] for r in rows], dtype=np.uint64)
-        sizes[size] = (prints, np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), _near_blocks(prints))
-    return Benchmark([i for i, _ in items], [w for _, w in items], weights, sizes)
-
-
-def _candidates(words: np.ndarray, known: Benchmark) -> Iterator[tuple[int, int]]:
-    """Items and the word where each would start, from windows within the radius."""
-    overlap = max(known.sizes, default=0)
-    for begin in range(0, len(words), _WORDS_AT_ONCE):
-        part = words[begin : begin + _WORDS_AT_ONCE + overlap]
-        steps = len(part) // STEP
-        if not steps:
-            return
-        sums = np.zeros((steps + 1, 64), dtype=np.int32)
-        np.cumsum(_bits(part[: steps * STEP]).reshape(steps, STEP, 64).sum(axis=1, dtype=np.uint8), axis=0, out=sums[1:])
-        for size, (prints, items, starts, near) in known.sizes.items():
-            if steps * STEP < size:
-                continue
-            windows = _windows(sums, size)
-            blocks = windows.view(np.uint16).reshape(-1, BLOCKS)
-            hit = np.flatnonzero(near[0, blocks[:, 0]] | near[1, blocks[:, 1]] | near[2, blocks[:, 2]] | near[3, blocks[:, 3]])
-            window, item = np.nonzero(np.bitwise_count(windows[hit][:, None] ^ prints[None, :]) <= RADIUS)
-            yield from zip(items[item].tolist(), (begin + hit[window] * STEP - starts[item]).tolist(), strict=True)
-
-
-def _short_items(words: np.ndarray, known: Benchmark) -> Iterator[tuple[int, int]]:
-    """Items too short for a window, found as the same run of words."""
-    for number, item in enumerate(known.words):
-        if 0 < len(item) < SIZES[0] + STEP - 1 and len(words) >= len(item):
-            for start in np.flatnonzero(shingles(words, len(item)) == shingles(item, len(item))[0]).tolist():
-                yield number, start
-
-
-def _matches(words: np.ndarray, known: Benchmark) -> dict[int, tuple[float, int, int]]:
-    """The best confirmed passage for each item in a text."""
-    best: dict[int, tuple[float, int, int]] = {}
-    for item, start in {*_candidates(words, known), *_short_items(words, known)}:
-        first, last = max(start, 0), min(start + len(known.words[item]), len(words))
-        similarity = known.similarity(item, words[first:last])
-        if similarity >= LEAST_SIMILARITY and (similarity, -first) > (best.get(item, (0, 0, 0))[0], -best.get(item, (0, 0, 0))[1]):
-            best[item] = (similarity, first, last)
+    """The index of all items' shingles."""
+    sets = [np.unique(shingles(words, SHINGLE_WORDS)) for _, words in items]
+    known, place, times = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
+    own = np.split(place, np.cumsum([len(s) for s in sets])[:-1]) if sets else []
+    holder = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[np.argsort(place, kind="stable")]
+    weights = _weight(len(items), times)
+    marks = np.zeros(1 << _MARK_BITS, dtype=bool)
+    marks[known >> np.uint64(64 - _MARK_BITS)] = True
+    return Benchmark(
+        ids=[i for i, _ in items],
+        sizes=sorted({min(len(words), SHINGLE_WORDS) for _, words in items}),
+        marks=marks,
+        shingles=known,
+        weights=weights,
+        unknown=int(_weight(max(len(items), 1), 1)),
+        holders=np.split(holder, np.cumsum(times)[:-1]) if sets else [],
+        own=own,
+        totals=np.array([weights[o].sum() for o in own], dtype=np.int64),
+    )
+
+
+def _neighbouring_repeats(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each shingle of a text, where the same one stands before (or -1) and after (or the text's end)."""
+    order = np.argsort(found, kind="stable")
+    same = found[order[1:]] == found[order[:-1]]
+    before, after = np.full(len(found), -1), np.full(len(found), len(found))
+    before[order[1:][same]] = order[:-1][same]
+    after[order[:-1][same]] = order[1:][same]
+    return before, after
+
+
+def _best_passage(own: np.ndarray, weights: np.ndarray, repeats: tuple[np.ndarray, np.ndarray], total: int) -> tuple[float, int, int]:
+    """Similarity, first and last shingle of the passage most similar to an item.
+
+    ``own`` tells which shingles of the text are the item's.  The shortest best
+    passage starts with one of them and does not hold that one again.
+    """
+    before, after = repeats
+    rest = np.cumsum((weights * own)[::-1])[::-1]
+    best = (0.0, 0, 0)
+    for start in np.flatnonzero(own).tolist():
+        reachable = min(rest[start] / total, 1.0)
+        if reachable < LEAST_SIMILARITY or reachable <= best[0]:
+            break
+        size = 64
+        while True:
+            end = min(start + size, int(after[start]))
+            new = weights[start:end] * (before[start:end] < start)
+            common = np.cumsum(new * own[start:end])
+            union = total + np.cumsum(new) - common
+            # Once the union is too large for the item's whole weight, no longer passage will do.
+            if end == after[start] or total / union[-1] < LEAST_SIMILARITY:
+                break
+            size *= 2
+        similarity = common / union
+        last = int(similarity.argmax())
+        if similarity[last] > best[0]:
+            best = (float(similarity[last]), start, start + last)
     return best
 
 
+def _matches(words: np.ndarray, known: Benchmark) -> Iterator[tuple[int, int, int, float]]:
+    """Each item found in a text, with the first and last word (exclusive) of its best passage."""
+    for size in known.sizes:
+        if len(words) < size:
+            continue
+        found = shingles(words, size)
+        hits = np.flatnonzero(known.marks[found >> np.uint64(64 - _MARK_BITS)])
+        places = np.minimum(np.searchsorted(known.shingles, found[hits]), len(known.shingles) - 1)
+        right = known.shingles[places] == found[hits]
+        hits, places = hits[right], places[right]
+        if not len(hits):
+            continue
+        distinct = np.unique(places)
+        holders = [known.holders[p] for p in distinct]
+        shared = np.bincount(np.concatenate(holders), np.repeat(known.weights[distinct], [len(h) for h in holders]), len(known.ids))
+        likely = np.flatnonzero(shared / known.totals >= LEAST_SIMILARITY).tolist()
+        if not likely:
+            continue
+        repeats = _neighbouring_repeats(found)
+        weights = np.full(len(found), known.unknown)
+        weights[hits] = known.weights[places]
+        for item in likely:
+            own = np.zeros(len(found), dtype=bool)
+            own[hits] = np.isin(places, known.own[item])
+            similarity, first, last = _best_passage(own, weights, repeats, int(known.totals[item]))
+            if similarity >= LEAST_SIMILARITY:
+                yield item, first, last + size, similarity
+
+
 def _item_parts(benchmark: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
     """The items with text, in parts of bounded number."""
     rows = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
@@ -165,7 +161,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``start_word`` and ``end_word`` (words of
     the document, end exclusive) and ``similarity``, at least
     ``LEAST_SIMILARITY``: one row for each document and item, with the best
-    passage.  Similarity is that of five-word shingles, each weighted by its
+    passage, of equal ones the first.  Similarity is that of five-word shingles, each weighted by its
     rarity among the items.  Case and white space do not matter.
 
     Texts that are null or empty match nothing, on either side.  Repeated
@@ -182,8 +178,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 ids, rows = batch.column("doc_id"), []
                 for piece in hashed_texts(batch.column("text")):
                     for row, words in piece.texts():
-                        matches = _matches(words, known.value).items()
-                        rows += [(ids[row].as_py(), known.value.ids[i], a, b, s) for i, (s, a, b) in matches]
+                        matches = _matches(words, known.value)
+                        rows += [(ids[row].as_py(), known.value.ids[i], a, b, s) for i, a, b, s in matches]
                 columns = zip(*rows, strict=True) if rows else ([],) * 5
                 types = (pa.int64(),) * 4 + (pa.float64(),)
                 arrays = [pa.array(c, type=t) for c, t in zip(columns, types, strict=True)]

@@ -31,6 +31,22 @@ def test_finds_changed_items_and_leaves_half_items(spark):
     assert sorted(r.doc_id for r in got.collect()) == [0, 1, 3]
 
 
+def test_finds_items_with_words_put_in_or_left_out(spark):
+    items = {k: prose(300 + k, n).split() for k, n in enumerate([59, 20, 59, 600, 20])}
+    texts = {
+        0: [*items[0][:30], "three", "new", "words", *items[0][30:]],
+        1: items[1][2:],
+        2: items[2][11:],
+        3: [*items[3][:200], *prose(8, 62).split(), *items[3][262:]],
+        4: [*items[4][:8], *prose(9, 40).split(), *items[4][8:]],  # too much between the halves
+    }
+    docs = [(k, f"{prose(40 + k, 33 + k)} {' '.join(text)} {prose(50 + k, 25)}", "") for k, text in texts.items()]
+    items = [(k, " ".join(words)) for k, words in items.items()]
+    got = find_benchmark_items(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    want = {(k, k): (33 + k, 33 + k + len(texts[k])) for k in range(4)}
+    assert {(r.doc_id, r.item_id): (r.start_word, r.end_word) for r in got} == want
+
+
 def test_several_passes_over_a_large_benchmark(spark, monkeypatch):
     from meldkamer.llm import decontamination
 
