@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meldkamer.llm.near_copies import near_copy_groups
 from meldkamer.llm.storage import read_table, stored
 
 # A line on this many distinct sites is boilerplate.
@@ -52,6 +53,12 @@ def shared_lines(docs: DataFrame, site: str = "source", least_sites: int = LEAST
     return spread.where(F.col("sites") > F.ceil(F.lit(high))).select("line").unionByName(exact.select("line"))
 
 
+def _near_copied(docs: DataFrame) -> DataFrame:
+    """``doc_id`` of the documents that have a near-copy."""
+    copies = stored(near_copy_groups(docs).where("not kept").select("doc_id", "component_id"), "copies")
+    return copies.select("doc_id").unionByName(copies.select(F.col("component_id").alias("doc_id"))).distinct()
+
+
 def without_shared_lines(docs: DataFrame, site: str = "source", least_sites: int = LEAST_SITES) -> DataFrame:
     """``docs`` with the lines that many sites share taken out of ``text``.
 
@@ -59,14 +66,15 @@ def without_shared_lines(docs: DataFrame, site: str = "source", least_sites: int
     that name is replaced); all other columns and all rows stay.  Lines are
     compared without outer white space; blank lines always stay.
 
-    A text that would lose half of its characters or more is a copy of other
-    documents rather than a page with boilerplate around its own text: it stays
-    whole, for a comparison of documents to judge.  Rows without a site count
+    A text that would lose half of its characters or more stays whole if another
+    document is its near-copy: its lines are shared because the whole text is,
+    which is for a comparison of documents to judge.  Rows without a site count
     as one site.  Rows without an id stay as they are.  A null text stays null.
     """
     shared = stored(shared_lines(docs, site, least_sites), "shared-lines")
     each = docs.select("doc_id", F.explode(F.array_distinct(F.transform(_lines("text"), _line_key))).alias("line"))
     found = each.join(shared, "line").groupBy("doc_id").agg(F.collect_set("line").alias("shared_lines_found"))
+    found = found.join(_near_copied(docs).withColumn("has_near_copy", F.lit(True)), "doc_id", "left")
     joined = docs.drop("n_removed").join(found, "doc_id", "left")
 
     # Columns of their own, so that each is computed once.
@@ -74,7 +82,8 @@ def without_shared_lines(docs: DataFrame, site: str = "source", least_sites: int
     stays = F.filter(_lines("text"), lambda line: ~F.array_contains(found, _line_key(line)))
     joined = joined.withColumn("lines_that_stay", F.when(found.isNotNull(), stays))
     joined = joined.withColumn("shorter_text", F.array_join("lines_that_stay", "\n"))
-    changes = F.coalesce(F.length("shorter_text") * 2 > F.length("text"), F.lit(False))
+    keeps_most = F.length("shorter_text") * 2 > F.length("text")
+    changes = F.coalesce(found.isNotNull() & (keeps_most | F.col("has_near_copy").isNull()), F.lit(False))
     n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
     removed = F.when(changes, n_lines - F.size("lines_that_stay")).otherwise(0).cast("long")
     kept = [F.when(changes, F.col("shorter_text")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "n_removed"]

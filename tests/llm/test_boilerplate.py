@@ -6,6 +6,15 @@ from tests.llm.corpus import prose
 SCHEMA = "doc_id long, text string, source string, n_removed string, line string"
 
 
+def has_near_copy(row, rows):
+    def runs(text):
+        words = (text or "").lower().split()
+        return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+
+    own = runs(row[1])
+    return any(other[0] not in (None, row[0]) and len(own & runs(other[1])) >= 0.8 * len(own | runs(other[1])) for other in rows)
+
+
 def brute_force(rows, least):
     sites = {}
     for _, text, site, *_ in rows:
@@ -14,11 +23,12 @@ def brute_force(rows, least):
                 sites.setdefault(line.strip(" \t\r\f\v"), set()).add(site or "")
     shared = {line for line, found in sites.items() if len(found) >= least}
     out = {}
-    for i, text, *_ in rows:
+    for row in rows:
+        i, text = row[:2]
         lines = (text or "").split("\n")
         left = [line for line in lines if line.strip(" \t\r\f\v") not in shared]
         new = "\n".join(left)
-        changes = i is not None and len(left) < len(lines) and len(new) * 2 > len(text)
+        changes = i is not None and len(left) < len(lines) and (len(new) * 2 > len(text) or not has_near_copy(row, rows))
         out[i] = (new, len(lines) - len(left)) if changes else (text, 0)
     return out
 
@@ -42,5 +52,14 @@ def test_lines_on_many_sites_go(spark):
     assert got.where("n_removed > 0").count() > 100
 
 
+def test_pages_with_little_text_of_their_own_lose_shared_lines(spark):
+    menu = "\n".join(prose(500 + k, 12) for k in range(4))
+    rows = [(k, f"{menu}\n{prose(k, 15)}", f"site{k}", "x", "y") for k in range(12)]
+    rows += [(100 + k, f"{menu}\n{prose(77, 8)}", f"site{k}", "x", "y") for k in range(2)]  # copies of each other
+    got = {r.doc_id: (r.text, r.n_removed) for r in without_shared_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == brute_force(rows, 10)
+    assert all(got[k] == (prose(k, 15), 4) for k in range(12)) and got[100] == (rows[12][1], 0)
+
+
 def test_empty_table(spark):
     assert without_shared_lines(spark.createDataFrame([], SCHEMA)).count() == 0
