@@ -24,28 +24,45 @@ from meldkamer.llm.near_copies import near_copy_groups
 from meldkamer.llm.storage import read_table, stored
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of the whole row for ``doc_id``, and the id as ``own_id``.
+
+    It tells rows apart that have no id, or the same one with different texts.
+    """
+    return docs.withColumn("own_id", F.col("doc_id")).withColumn("doc_id", F.xxhash64(*docs.columns))
+
+
+def _unkeyed(keyed: DataFrame, columns: list[str]) -> DataFrame:
+    return keyed.withColumn("doc_id", F.col("own_id")).select(columns)
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language, with ``lang`` as declared."""
-    rejected = identify_languages(docs).where(~F.col("accepted")).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    rejected = identify_languages(keyed).where(~F.col("accepted")).select("doc_id").distinct()
+    return _unkeyed(keyed.join(rejected, "doc_id", "left_anti"), docs.columns)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that many sources share."""
-    cleaned = without_shared_lines(docs).drop("n_removed")
+    cleaned = _unkeyed(without_shared_lines(_keyed(docs)), docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-copies; a row logged twice stays once."""
-    copies = near_copy_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near-copies; a row logged twice stays once."""
+    keyed = _keyed(docs)
+    groups = near_copy_groups(keyed).select("doc_id", "component_id").distinct()
+    first = F.min(F.struct(F.col("own_id").isNull().alias("no_id"), "own_id", "doc_id")).alias("first")
+    kept = groups.join(keyed.select("doc_id", "own_id").distinct(), "doc_id").groupBy("component_id").agg(first)
+    return _unkeyed(keyed.join(kept.select("first.doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), docs.columns)
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    leaks = find_benchmark_items(keyed, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    return _unkeyed(keyed.join(leaks, "doc_id", "left_anti"), docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
