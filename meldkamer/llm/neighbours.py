@@ -161,7 +161,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     if not count:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     centres = fit_centres(table, count)
-    probed = max(1, round(PROBED * len(centres)))
+    # The nearest lists of a small table may hold fewer than k vectors.
+    probed = len(centres) if count <= 100 * k else max(1, round(PROBED * len(centres)))
     shards = min(len(centres), -(-count // BLOCK))
 
     def shard(number: Column) -> Column:

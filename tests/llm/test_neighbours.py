@@ -50,6 +50,16 @@ def test_recall_without_clusters(spark):
     assert sum(len(got[q] & {i for i, _ in want[q]}) for q in want) >= 0.9 * 10 * len(want)
 
 
+def test_small_tables_give_every_neighbour(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, (np.eye(3)[i % 3] * 100 + rng.normal(size=3)).tolist(), "x") for i in range(12)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    got = {}
+    for r in nearest_neighbours(table, table).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {q: [i for i, _ in found] for q, found in brute_force(rows, range(12)).items()}
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(1, [1.0, 2.0], "x"), (2, [1.0, 3.0], "x")], SCHEMA)
     assert [tuple(r) for r in nearest_neighbours(table, table).orderBy("query_id").collect()] == [(1, 1, 2, 1.0), (2, 1, 1, 1.0)]
