@@ -8,17 +8,20 @@ are dealt by ranges of phrases, so that each partition holds neighbouring
 prefixes (a prefix that is too common spans several), and merged there.
 
 Every part of a frequent phrase is frequent itself.  A first pass therefore
-counts hashed word pairs, and the tries only take in phrases whose pairs can all
-be frequent.  The frequent pairs are known to the tasks as a bit field of
-bounded size: where it says yes by mistake, a rare phrase is counted for
-nothing, but none is missed and no count changes.
+counts hashed words and word pairs, and the tries only take in phrases whose
+words and pairs can all be frequent.  The frequent ones are known to the tasks as
+a bit field of bounded size: where it says yes by mistake, a rare phrase is
+counted for nothing, but none is missed and no count changes.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import pairwise
+from struct import unpack
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meldkamer.llm.storage import read_table, stored
-from meldkamer.llm.words import mix
+from meldkamer.llm.words import PIECE_BYTES, hash_words, mix
+from meldkamer.sources.html_rows import ship_package
 
 LONGEST = 5
 LEAST_TIMES = 100
@@ -38,44 +42,50 @@ NO_LANGUAGE = "und"
 BURST = 4096
 # A task spills subtrees when its trie or its word list holds this many entries.
 MOST_HELD = 1_000_000
-# Texts are read about this many bytes at a time.
-PIECE_BYTES = 1 << 22
-# The bit field has 16 bits for each frequent pair, up to 64 MB in all.
-BITS_PER_PAIR, MOST_BITS = 16, 1 << 29
-
-# Piece ends become words of their own, which no text can hold.
-_PIECE_END = b"."
-_TO_PIECE_END = bytes.maketrans(b",;:!?\n\v\f\r", _PIECE_END * 9)
+# Subtrees are spilled together in runs of about this many phrases.
+RUN_SIZE = 100_000
+# The bit field has 64 bits or more for each frequent word or pair, up to 64 MB in all.
+BITS_PER_KEY, MOST_BITS = 64, 1 << 29
+
+_TO_PIECE_END = bytes.maketrans(b".,;:!?\v\f\r\t", b"\n" * 9 + b" ")
+_SPACE = re.compile(rb"[ \n]")
 _ID = 4  # bytes of a word id
 
 RUN_SCHEMA = "lang string, phrase string, n_words int, times long"
 
 
-class WordList:
-    """Ids and hashes of the words seen so far; the id 0 is the end of a piece."""
-
-    def __init__(self) -> None:
-        self.ids: dict[bytes, int] = {_PIECE_END: 0}
-        self.words = [_PIECE_END]
-        self.hashes = np.zeros(1, dtype=np.uint64)
-
-    def read(self, data: bytes) -> np.ndarray:
-        """The ids of the words in ``data``, with a 0 wherever a piece ends."""
-        words = data.lower().translate(_TO_PIECE_END).replace(_PIECE_END, b" . ").split()
-        new = set(words).difference(self.ids)
-        if new:
-            start = len(self.words)
-            self.words.extend(new)
-            self.ids.update(zip(new, range(start, start + len(new))))
-            hashes = b"".join(blake2b(w, digest_size=8).digest() for w in new)
-            self.hashes = np.concatenate((self.hashes, np.frombuffer(hashes, dtype=np.uint64)))
-        return np.fromiter(map(self.ids.__getitem__, words), dtype=np.int64, count=len(words))
-
-    def pairs(self, ids: np.ndarray, lang: str) -> np.ndarray:
-        """A hash for every two neighbouring words."""
-        seed = np.frombuffer(blake2b(lang.encode(), digest_size=8).digest(), dtype=np.uint64)
-        hashes = self.hashes[ids]
-        return mix(hashes[:-1] * np.uint64(3) + mix(hashes[1:] + seed))
+class Words:
+    """The words of some texts of one language, in order, as hashes."""
+
+    def __init__(self, lang: str, data: bytes) -> None:
+        self.data = data.lower().translate(_TO_PIECE_END)
+        hashes, starts, begin = [], [], 0
+        while begin < len(data):
+            gap = _SPACE.search(self.data, begin + PIECE_BYTES)
+            end = gap.end() if gap else len(data)
+            found, places = hash_words(self.data[begin:end])
+            hashes.append(found)
+            starts.append(places + begin)
+            begin = end
+        self.hashes = np.concatenate([np.zeros(0, dtype=np.uint64), *hashes])
+        self.starts = np.concatenate([np.zeros(0, dtype=np.int64), *starts])
+        self.letters = np.frombuffer(self.data, dtype=np.uint8)
+        self.seed = np.frombuffer(blake2b(lang.encode(), digest_size=8).digest(), dtype=np.uint64)
+
+    def keys(self) -> np.ndarray:
+        """One hash per word, the same in all tasks."""
+        return mix(self.hashes + self.seed)
+
+    def pair_keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """One hash for every two neighbouring words, and whether they stand in one piece."""
+        piece = np.searchsorted(np.flatnonzero(self.letters == ord("\n")), self.starts)
+        return mix(self.hashes[:-1] * np.uint64(3) + self.keys()[1:]), piece[:-1] == piece[1:]
+
+    def texts(self, places: np.ndarray) -> list[bytes]:
+        """The words at ``places``."""
+        gaps = np.append(np.flatnonzero((self.letters == ord(" ")) | (self.letters == ord("\n"))), len(self.data))
+        starts = self.starts[places]
+        return [self.data[a:b] for a, b in zip(starts.tolist(), gaps[np.searchsorted(gaps, starts)].tolist())]
 
 
 class PhraseTrie:
@@ -146,8 +156,8 @@ class PhraseTrie:
             yield counts
 
 
-def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """Languages and joined texts, in parts of bounded size (a single long text stays whole)."""
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
+    """Each language's words, in parts of bounded size (a single long text stays whole)."""
     for batch in batches:
         parts: dict[str, list[bytes]] = {}
         sizes: Counter = Counter()
@@ -155,42 +165,57 @@ def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
             parts.setdefault(lang, []).append(data)
             sizes[lang] += len(data)
             if sizes[lang] >= PIECE_BYTES:
-                yield lang, _PIECE_END.join(parts.pop(lang))
+                yield lang, Words(lang, b"\n".join(parts.pop(lang)))
                 del sizes[lang]
         for lang, texts in parts.items():
-            yield lang, _PIECE_END.join(texts)
+            yield lang, Words(lang, b"\n".join(texts))
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of word pairs and how often each occurs in a part of the texts."""
-    seen = WordList()
-    held: list[np.ndarray] = []
+def _key_counts(ranges: int):
+    """Sorted keys of words and pairs with their counts, one row for each range of keys."""
 
-    def counted() -> pa.RecordBatch:
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         keys, times = np.unique(np.concatenate(held), return_counts=True)
         held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], names=["pair", "times"])
-
-    for lang, data in _texts_by_language(batches):
-        ids = seen.read(data)
-        pairs = seen.pairs(ids, lang)
-        held.append(pairs[(ids[:-1] > 0) & (ids[1:] > 0)])
-        if sum(map(len, held)) >= 4 * MOST_HELD:
-            yield counted()
-        if len(seen.words) > MOST_HELD:
-            seen = WordList()
-    if held:
-        yield counted()
-
-
-def frequent_pairs(texts: DataFrame, least_times: int) -> np.ndarray:
-    """A bit field with the bits of all word pairs that occur ``least_times`` times or more."""
-    pairs = texts.mapInArrow(_pair_counts, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
-    frequent = stored(pairs.where(F.col("times") >= least_times).select("pair"), "frequent-pairs")
+        part = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+        found, starts = np.unique(part, return_index=True)
+        cuts = list(pairwise([*starts.tolist(), len(keys)]))
+        columns = [[column[a:b].tobytes() for a, b in cuts] for column in (keys, times.astype(np.uint32))]
+        return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *map(pa.array, columns)], names=["part", "keys", "times"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for _, words in _words(batches):
+            pairs, joined = words.pair_keys()
+            held += [words.keys(), pairs[joined]]
+            if sum(map(len, held)) >= 8 * MOST_HELD:
+                yield counted(held)
+        if held:
+            yield counted(held)
+
+    return run
+
+
+def _frequent_in_range(least_times: int):
+    def run(table: pa.Table) -> pa.Table:
+        keys, times = (np.frombuffer(b"".join(table[c].to_pylist()), dtype=t) for c, t in (("keys", np.uint64), ("times", np.uint32)))
+        order = np.argsort(keys)
+        keys, starts = np.unique(keys[order], return_index=True)
+        frequent = keys[np.add.reduceat(times[order].astype(np.int64), starts) >= least_times]
+        return pa.table({"key": frequent.view(np.int64)})
+
+    return run
+
+
+def frequent_keys(texts: DataFrame, least_times: int) -> np.ndarray:
+    """A bit field with the bits of all words and pairs that occur ``least_times`` times or more."""
+    ranges = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = texts.mapInArrow(_key_counts(ranges), "part int, keys binary, times binary")
+    frequent = stored(counts.groupBy("part").applyInArrow(_frequent_in_range(least_times), "key long"), "frequent-keys")
     size = 1 << 16
-    while size < min(frequent.count() * BITS_PER_PAIR, MOST_BITS):
+    while size < min(frequent.count() * BITS_PER_KEY, MOST_BITS):
         size *= 2
-    place = F.shiftrightunsigned("pair", 64 - (size.bit_length() - 1))
+    place = F.shiftrightunsigned("key", 64 - (size.bit_length() - 1))
     words = frequent.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")
     )
@@ -200,8 +225,8 @@ def frequent_pairs(texts: DataFrame, least_times: int) -> np.ndarray:
     return field.view(np.uint64)
 
 
-def _known(field: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    places = pairs >> np.uint64(64 - ((len(field) * 64).bit_length() - 1))
+def _known(field: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    places = keys >> np.uint64(64 - ((len(field) * 64).bit_length() - 1))
     return (field[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) > 0
 
 
@@ -217,52 +242,72 @@ class PhraseCounter:
 
     def __init__(self, lang: str) -> None:
         self.lang = lang
-        self.seen = WordList()
-        self.times = np.zeros(1, dtype=np.int64)
+        self.total = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self.ids: dict[bytes, int] = {}
+        self.times: Counter = Counter()
         self.trie = PhraseTrie()
 
-    def read(self, data: bytes, field: np.ndarray) -> None:
-        ids = self.seen.read(data)
-        self.times = np.pad(self.times, (0, len(self.seen.words) - len(self.times)))
-        self.times += np.bincount(ids, minlength=len(self.times))
-        joined = (ids[:-1] > 0) & (ids[1:] > 0)
-        joined[joined] = _known(field, self.seen.pairs(ids, self.lang)[joined])
+    def read(self, words: Words, field: np.ndarray) -> None:
+        self.total += len(words.hashes)
+        pairs, joined = words.pair_keys()
+        joined &= _known(field, pairs)
+        frequent = _known(field, words.keys())
+        joined &= frequent[:-1] & frequent[1:]
+
+        # Ids within the task, looked up once for each different word.
+        _, first, which, times = np.unique(words.hashes[frequent], return_index=True, return_inverse=True, return_counts=True)
+        texts = words.texts(np.flatnonzero(frequent)[first])
+        known = [self.ids.setdefault(text, len(self.ids)) for text in texts]
+        self.times.update(dict(zip(texts, times.tolist())))
+        ids = np.zeros(len(frequent), dtype=">u4")
+        ids[frequent] = np.array(known, dtype=np.int64)[which]
+
         # How many further words belong to the longest phrase that starts at each word.
         more, goes_on = np.zeros(len(ids), dtype=np.int64), joined
         for _ in range(LONGEST - 1):
             more[: len(goes_on)] += goes_on
             goes_on = goes_on[:-1] & joined[len(joined) - len(goes_on) + 1 :]
         starts = np.flatnonzero(more)
-        data = ids.astype(">u4").tobytes()
+        data = ids.tobytes()
         ends = (starts + more[starts] + 1) * _ID
-        windows = Counter([data[a:b] for a, b in zip((starts * _ID).tolist(), ends.tolist())])
-        for phrase, times in windows.items():
-            self.trie.add(phrase, times)
+        for phrase, n in Counter([data[a:b] for a, b in zip((starts * _ID).tolist(), ends.tolist())]).items():
+            self.trie.add(phrase, n)
 
-    def _text(self, phrase: bytes) -> bytes:
-        return b" ".join([self.seen.words[i] for i in np.frombuffer(phrase, dtype=">u4").tolist()])
+    def held(self) -> int:
+        return len(self.ids) + self.trie.sizes.total()
 
     def runs(self, keep: int = 0) -> Iterator[pa.RecordBatch]:
         """Spills subtrees until ``keep`` phrases are left; 0 spills the words too."""
+        words = list(self.ids)
+        run: list[tuple[bytes, int, int]] = []
         for counts in self.trie.spill(keep):
-            yield _sorted_run(self.lang, [(self._text(p), len(p) // _ID, times) for p, times in counts.items()])
-        if not keep and len(self.seen.words) > 1:
-            yield _sorted_run(self.lang, [(w, 1, n) for w, n in zip(self.seen.words[1:], self.times[1:].tolist())])
-            self.seen, self.times = WordList(), np.zeros(1, dtype=np.int64)
+            for phrase, times in counts.items():
+                ids = unpack(f">{len(phrase) // _ID}I", phrase)
+                run.append((b" ".join([words[i] for i in ids]), len(ids), times))
+            if len(run) >= RUN_SIZE:
+                yield _sorted_run(self.lang, run)
+                run = []
+        if not keep:
+            # The number of all words stands in a row without a phrase.
+            run += [(b"", 0, self.total), *((word, 1, n) for word, n in self.times.items())]
+            self.total = 0
+            self._forget()
+        if run:
+            yield _sorted_run(self.lang, run)
 
 
 def _phrase_runs(field: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[str, PhraseCounter] = {}
-        for lang, data in _texts_by_language(batches):
-            counter = counters.setdefault(lang, PhraseCounter(lang))
-            counter.read(data, field.value)
-            if sum(len(c.seen.words) for c in counters.values()) > MOST_HELD:
-                for c in counters.values():
-                    yield from c.runs()
-            elif sum(c.trie.sizes.total() for c in counters.values()) > MOST_HELD:
-                for c in counters.values():
-                    yield from c.runs(keep=MOST_HELD // (2 * len(counters)))
+        for lang, words in _words(batches):
+            counters.setdefault(lang, PhraseCounter(lang)).read(words, field.value)
+            if sum(c.held() for c in counters.values()) > MOST_HELD:
+                only_words = sum(len(c.ids) for c in counters.values()) > MOST_HELD // 2
+                for counter in counters.values():
+                    yield from counter.runs(0 if only_words else MOST_HELD // (4 * len(counters)))
         for counter in counters.values():
             yield from counter.runs()
 
@@ -272,11 +317,12 @@ def _phrase_runs(field: Broadcast):
 def phrase_counts(docs: DataFrame, least_times: int = LEAST_TIMES) -> tuple[DataFrame, DataFrame]:
     """Words and phrases with ``least_times`` occurrences or more, and each language's number of words."""
     spark = docs.sparkSession
+    ship_package(spark)
     texts = docs.where(F.col("text").isNotNull()).select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    field = spark.sparkContext.broadcast(frequent_pairs(texts, least_times))
+    field = spark.sparkContext.broadcast(frequent_keys(texts, least_times))
     runs = stored(texts.mapInArrow(_phrase_runs(field), RUN_SCHEMA), "phrase-runs")
-    totals = runs.where("n_words = 1").groupBy("lang").agg(F.sum("times").alias("n"))
-    merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "n_words").agg(F.sum("times").alias("times"))
+    totals = runs.where("n_words = 0").groupBy("lang").agg(F.sum("times").alias("n"))
+    merged = runs.where("n_words > 0").repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "n_words").agg(F.sum("times").alias("times"))
     return stored(merged.where(F.col("times") >= least_times), "phrase-counts"), stored(totals, "language-words")
 
 
