@@ -8,8 +8,8 @@ are dealt by ranges of phrases, so that each partition holds neighbouring
 prefixes (a prefix that is too common spans several), and merged there.
 
 Every part of a frequent phrase is frequent itself.  A first pass therefore
-counts hashed words and word pairs, and the tries only take in phrases whose
-words and pairs can all be frequent.  The frequent ones are known to the tasks as
+counts hashes of single words, pairs and triples, and the tries only take in
+phrases whose words, pairs and triples can all be frequent.  The frequent ones are known to the tasks as
 a bit field of bounded size: where it says yes by mistake, a rare phrase is
 counted for nothing, but none is missed and no count changes.
 """
@@ -44,7 +44,9 @@ BURST = 4096
 MOST_HELD = 1_000_000
 # Subtrees are spilled together in runs of about this many phrases.
 RUN_SIZE = 100_000
-# The bit field has 64 bits or more for each frequent word or pair, up to 64 MB in all.
+# Phrases of up to this many words are counted by their hashes first.
+LONGEST_HASHED = 3
+# The bit field has 64 bits or more for each frequent hash, up to 64 MB in all.
 BITS_PER_KEY, MOST_BITS = 64, 1 << 29
 
 _TO_PIECE_END = bytes.maketrans(b".,;:!?\v\f\r\t", b"\n" * 9 + b" ")
@@ -72,14 +74,15 @@ class Words:
         self.letters = np.frombuffer(self.data, dtype=np.uint8)
         self.seed = np.frombuffer(blake2b(lang.encode(), digest_size=8).digest(), dtype=np.uint64)
 
-    def keys(self) -> np.ndarray:
-        """One hash per word, the same in all tasks."""
-        return mix(self.hashes + self.seed)
+        self.piece = np.searchsorted(np.flatnonzero(self.letters == ord("\n")), self.starts)
 
-    def pair_keys(self) -> tuple[np.ndarray, np.ndarray]:
-        """One hash for every two neighbouring words, and whether they stand in one piece."""
-        piece = np.searchsorted(np.flatnonzero(self.letters == ord("\n")), self.starts)
-        return mix(self.hashes[:-1] * np.uint64(3) + self.keys()[1:]), piece[:-1] == piece[1:]
+    def keys(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one, two and three words: a hash of the phrase at each word, and whether it stays in its piece."""
+        keys = mix(self.hashes + self.seed)
+        yield keys, np.ones(len(keys), dtype=bool)
+        for more in range(1, LONGEST_HASHED):
+            keys = mix(self.hashes[:-more] * np.uint64(3) + keys[1:])
+            yield keys, self.piece[:-more] == self.piece[more:]
 
     def texts(self, places: np.ndarray) -> list[bytes]:
         """The words at ``places``."""
@@ -172,7 +175,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
 
 
 def _key_counts(ranges: int):
-    """Sorted keys of words and pairs with their counts, one row for each range of keys."""
+    """Sorted keys of short phrases with their counts, one row for each range of keys."""
 
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         keys, times = np.unique(np.concatenate(held), return_counts=True)
@@ -186,8 +189,7 @@ def _key_counts(ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for _, words in _words(batches):
-            pairs, joined = words.pair_keys()
-            held += [words.keys(), pairs[joined]]
+            held += [keys[whole] for keys, whole in words.keys()]
             if sum(map(len, held)) >= 8 * MOST_HELD:
                 yield counted(held)
         if held:
@@ -208,7 +210,7 @@ def _frequent_in_range(least_times: int):
 
 
 def frequent_keys(texts: DataFrame, least_times: int) -> np.ndarray:
-    """A bit field with the bits of all words and pairs that occur ``least_times`` times or more."""
+    """A bit field with the bits of all phrases of up to three words that occur ``least_times`` times or more."""
     ranges = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = texts.mapInArrow(_key_counts(ranges), "part int, keys binary, times binary")
     frequent = stored(counts.groupBy("part").applyInArrow(_frequent_in_range(least_times), "key long"), "frequent-keys")
@@ -252,24 +254,24 @@ class PhraseCounter:
 
     def read(self, words: Words, field: np.ndarray) -> None:
         self.total += len(words.hashes)
-        pairs, joined = words.pair_keys()
-        joined &= _known(field, pairs)
-        frequent = _known(field, words.keys())
-        joined &= frequent[:-1] & frequent[1:]
+        frequent, *joined = (_known(field, keys) & whole for keys, whole in words.keys())
 
         # Ids within the task, looked up once for each different word.
         _, first, which, times = np.unique(words.hashes[frequent], return_index=True, return_inverse=True, return_counts=True)
         texts = words.texts(np.flatnonzero(frequent)[first])
-        known = [self.ids.setdefault(text, len(self.ids)) for text in texts]
+        numbers = [self.ids.setdefault(text, len(self.ids)) for text in texts]
         self.times.update(dict(zip(texts, times.tolist())))
         ids = np.zeros(len(frequent), dtype=">u4")
-        ids[frequent] = np.array(known, dtype=np.int64)[which]
+        ids[frequent] = np.array(numbers, dtype=np.int64)[which]
 
         # How many further words belong to the longest phrase that starts at each word.
-        more, goes_on = np.zeros(len(ids), dtype=np.int64), joined
-        for _ in range(LONGEST - 1):
-            more[: len(goes_on)] += goes_on
-            goes_on = goes_on[:-1] & joined[len(joined) - len(goes_on) + 1 :]
+        more, goes_on = np.zeros(len(ids), dtype=np.int64), frequent
+        for size in range(2, LONGEST + 1):
+            known = joined[min(size, LONGEST_HASHED) - 2]
+            # A longer phrase also needs the hashed phrase and the word at its end.
+            last = known[max(size - LONGEST_HASHED, 0) :] & frequent[size - 1 :]
+            goes_on = goes_on[: len(last)] & last
+            more[: len(last)] += goes_on
         starts = np.flatnonzero(more)
         data = ids.tobytes()
         ends = (starts + more[starts] + 1) * _ID

@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from meldkamer.llm import phrases
@@ -72,6 +73,23 @@ def test_bursting_and_spilling_lose_no_count():
     assert got == expected and not trie.subtrees
 
 
+def test_mistakes_of_the_bit_field_change_no_count():
+    rng = random.Random(7)
+    text = " ".join(rng.choice("abcdefgh") * rng.randrange(1, 9) for _ in range(5000))
+    words = text.split()
+    true = Counter(" ".join(words[i : i + k]) for k in range(1, 6) for i in range(len(words) - k + 1))
+    read = phrases.Words("en", text.encode())
+    keys, times = np.unique(np.concatenate([k for k, _ in read.keys()]), return_counts=True)
+    field = np.random.default_rng(7).integers(0, 2**64, size=1024, dtype=np.uint64)
+    places = keys[times >= 5] >> np.uint64(48)
+    np.bitwise_or.at(field, places >> np.uint64(6), np.uint64(1) << (places & np.uint64(63)))
+    counter = phrases.PhraseCounter("en")
+    counter.read(read, field)
+    got = {p: n for run in counter.runs() for p, n in zip(run["phrase"].to_pylist(), run["times"].to_pylist()) if p}
+    assert all(true[p] == n or n < 5 for p, n in got.items())
+    assert {p for p, n in true.items() if n >= 5} <= got.keys()
+
+
 def test_scores_of_very_large_counts_are_exact(spark):
     big = 10**13
     counts = spark.createDataFrame([("en", "a b", 2, big - 7), ("en", "a", 1, big), ("en", "b", 1, big - 3)], phrases.RUN_SCHEMA)
