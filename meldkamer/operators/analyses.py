@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meldkamer.sources.tables import path_exists
+from meldkamer.sources.tables import leave_mark, path_exists
 
 HIGHLIGHT_TYPE = T.StructType(
     [
@@ -203,6 +203,19 @@ class AnalysisStore:
         df = self.spark.read.schema(STORED_ANALYSIS_SCHEMA).parquet(self.path)
         return df.select(*STORED_ANALYSIS_SCHEMA.fieldNames())
 
+    def is_filled(self) -> bool:
+        """Whether the analyses it starts with are all in it; until then it is no source for reports."""
+        return path_exists(self.spark, f"{self.path}/_filled")
+
+    def fill(self, analyses: DataFrame) -> None:
+        """Take over earlier analyses, except for dates that are stored already.
+
+        The mark comes last: a run that stops before it fills the store again.
+        """
+        missing = analyses.where("date is not null").join(self.stored_dates(), "date", "left_anti")
+        self.upsert(missing, stamp_now=False)
+        leave_mark(self.spark, f"{self.path}/_filled")
+
     def upsert(self, analyses: DataFrame, stamp_now: bool = True) -> None:
         """Replace the analysis of each date in ``analyses``; other dates stay.
 

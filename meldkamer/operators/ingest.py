@@ -159,6 +159,31 @@ def with_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.withColumn("id", base + F.monotonically_increasing_id())
 
 
+def fullest_sightings(incidents: DataFrame) -> DataFrame:
+    """The most detail lines that any page lists for each incident key; the earliest such page counts."""
+    order = F.struct((-F.size("details")).alias("fewest"), *ARRIVAL_ORDER)
+    return incidents.groupBy(*KEY).agg(F.min_by("details", order).alias("fullest"))
+
+
+def detail_corrections(stored: DataFrame, fullest: DataFrame) -> DataFrame:
+    """Stored incidents whose fullest sighting has more detail lines than they have."""
+    before = F.size(F.filter(F.split(F.coalesce("details", F.lit("")), "\n", -1), lambda line: line != ""))
+    return (
+        stored.select("id", *KEY, before.alias("lines_before"))
+        .join(fullest.where(F.size("fullest") > 0), list(KEY))
+        .select("id", F.array_join("fullest", "\n").alias("details"), "lines_before", F.size("fullest").alias("lines_after"))
+        .where("lines_after > lines_before")
+    )
+
+
+def with_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """All stored incidents, the corrected ones with their new details."""
+    new = corrections.select("id", F.col("details").alias("new_details"))
+    details = F.coalesce("new_details", "details").alias("details")
+    joined = stored.join(new, "id", "left")
+    return joined.select(*(details if c == "details" else c for c in stored.columns))
+
+
 PARSE_RUN_DATES_SQL = """
 SELECT run_id, from_date, CAST(COALESCE(
   CASE WHEN regexp_full_match(from_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(from_date, '%Y-%m-%d') END,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meldkamer.operators import audit as AU
+from meldkamer.operators import coverage as CV
 from meldkamer.operators import ingest as IN
 from meldkamer.operators import pages as PG
 from meldkamer.operators.common import KEY
@@ -204,12 +205,13 @@ def scheduled_ingest(
     folder that receives new rows; ``work_path`` the checkpoint and state of
     this ingest.  The run drains the page stream once (``availableNow``), so
     the checkpoint remembers which page files were done and a stopped run
-    resumes where it left off.  Returns the incidents processed and stored per
+    resumes where it left off.  A page waits up to an hour for earlier pages of its
+    run.  Returns the incidents processed and stored per
     micro-batch of this run.
     """
     configure(spark)
     store = IncidentStore(spark, tables_dir, append_path)
-    job = StreamIngest(store, lambda: S.read_crawl_runs(spark, landing_dir), f"{work_path}/state")
+    job = StreamIngest(store, lambda: S.read_crawl_runs(spark, landing_dir), f"{work_path}/state", patience="1 hour")
     pages = stream_listing_pages(spark, f"{landing_dir.rstrip('/')}/listing_pages*.parquet")
     query = start_stream_ingest(pages, job, f"{work_path}/checkpoint", {"availableNow": True})
     query.awaitTermination()
@@ -220,3 +222,23 @@ def collector_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: collector runs started, pages by outcome, incidents listed."""
     pages = _pages(spark, tables_dir)
     return AU.collector_health(pages, PG.parse_pages(pages), S.read_crawl_runs(spark, tables_dir))
+
+
+def collection_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of time that the fetched pages cover without a gap."""
+    return CV.collection_coverage(_write(CV.page_spans(_parsed(spark, tables_dir)), "page-spans"))
+
+
+def complete_details(spark: SparkSession, tables_dir: str, corrected_dir: str | None = None) -> DataFrame:
+    """Give stored incidents the detail lines of their fullest sighting; return the corrected rows.
+
+    The whole corrected table is written as ``incidents.parquet`` in
+    ``corrected_dir``, a new folder by default, and the old one stays as it is: a stop
+    loses nothing.  Point the jobs at the new table once this returns.
+    """
+    fullest = _write(IN.fullest_sightings(PG.assemble_incidents(_parsed(spark, tables_dir))), "fullest-sightings")
+    stored = S.read_incidents(spark, tables_dir)
+    changes = _write(IN.detail_corrections(stored, fullest), "detail-corrections")
+    corrected = IN.with_corrections(stored, changes)
+    corrected.write.parquet(S.table_path(corrected_dir or fresh_folder(spark, "corrected"), "incidents"))
+    return changes

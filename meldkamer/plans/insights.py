@@ -20,14 +20,14 @@ def seeded_store(spark: SparkSession, tables_dir: str, store_path: str | None =
     """A per-date analysis store; a new one starts with the folder's stored analyses."""
     path = store_path or fresh_folder(spark, "analysis-store")
     store = A.AnalysisStore(spark, path)
-    if S.path_exists(spark, path):
+    if store.is_filled():
         return store
     flat = (
         S.read_incident_analysis(spark, tables_dir),
         S.read_incident_highlights(spark, tables_dir),
         S.read_incident_trends(spark, tables_dir),
     )
-    store.upsert(A.read_stored_analyses(*flat).where("date IS NOT NULL"), stamp_now=False)
+    store.fill(A.read_stored_analyses(*flat))
     return store
 
 

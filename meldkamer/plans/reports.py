@@ -14,9 +14,11 @@ from meldkamer.operators import analyses as A
 from meldkamer.operators import approx as X
 from meldkamer.operators import dashboard as D
 from meldkamer.operators import filters as FL
+from meldkamer.operators import forecast as FC
 from meldkamer.operators import linking as L
 from meldkamer.operators import profiles as P
 from meldkamer.operators import quality as Q
+from meldkamer.operators import repeats as RC
 from meldkamer.operators import reporting as R
 from meldkamer.session import configure, fresh_folder
 from meldkamer.sources import tables as S
@@ -27,6 +29,7 @@ DEFAULT_TERM = "brand"
 DEFAULT_SERVICE = "Brandweer"
 DEFAULT_REGION = "Middenmeer-Haven"
 DEFAULT_SPAN = ("2025-04-01", "2025-04-30")
+DEFAULT_LAST_DAY = "2025-05-13"
 DEFAULT_PROFILE_SPAN = ("2025-03-01", "2025-05-31")
 
 
@@ -205,6 +208,16 @@ def approx_hourly_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.approx_hourly_quantiles(_incidents(spark, tables_dir))
 
 
+def demand_forecast(spark: SparkSession, tables_dir: str, last_day: str = DEFAULT_LAST_DAY) -> DataFrame:
+    """Expected incidents per region, main service and hour of the week after ``last_day``."""
+    return FC.demand_forecast(_incidents(spark, tables_dir), last_day)
+
+
+def repeat_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same kind of call recurring in one region."""
+    return RC.repeat_calls(_incidents(spark, tables_dir))
+
+
 def linked_alert_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.linked_alert_groups(_incidents(spark, tables_dir))
 
@@ -221,8 +234,8 @@ def _stored_flat(spark: SparkSession, tables_dir: str):
 def _analysis_store(spark: SparkSession, tables_dir: str) -> A.AnalysisStore | None:
     """The folder's analysis store once the daily analysis has made one; it includes the flat tables' rows."""
     configure(spark)
-    path = S.analyses_path(tables_dir)
-    return A.AnalysisStore(spark, path) if S.path_exists(spark, path) else None
+    store = A.AnalysisStore(spark, S.analyses_path(tables_dir))
+    return store if store.is_filled() else None
 
 
 def _analysis_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from meldkamer.operators.common import KEY
 from meldkamer.plans.store import IncidentStore
 from meldkamer.session import configure, fresh_folder
 from meldkamer.sources import tables as S
-from meldkamer.streaming import alerts, counts, dedupe
+from meldkamer.streaming import alerts, board, counts, dedupe
 from meldkamer.streaming import ingest as stream_ingest
 from meldkamer.streaming.sources import stream_incidents, stream_listing_pages
 
@@ -32,8 +32,9 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored incidents and those that ingest appends beside them, as one stream."""
     configure(spark)
-    return stream_incidents(spark, _table(tables_dir, "incidents"))
+    return stream_incidents(spark, f"{tables_dir.rstrip('/')}/{{incidents[.]parquet,incidents_appended/day=*}}")
 
 
 def stream_ingest_pages(spark: SparkSession, tables_dir: str, work_path: str | None = None) -> DataFrame:
@@ -43,9 +44,21 @@ def stream_ingest_pages(spark: SparkSession, tables_dir: str, work_path: str | N
     job = stream_ingest.StreamIngest(store, lambda: S.read_crawl_runs(spark, tables_dir), f"{work}/state")
     query = stream_ingest.start_stream_ingest(_pages(spark, tables_dir), job, f"{work}/checkpoint", DRAIN)
     query.awaitTermination()
+    job.finish(spark)
     return store.appended().select(*KEY, "details", "raw_timestamp", "day")
 
 
+def live_region_board(spark: SparkSession, tables_dir: str, work_path: str | None = None) -> DataFrame:
+    """Ingest the folder's pages as a stream; return the figures of every day and region after it."""
+    work = work_path or fresh_folder(spark, "region-board")
+    store = IncidentStore(spark, tables_dir, f"{work}/store")
+    ingest = stream_ingest.StreamIngest(store, lambda: S.read_crawl_runs(spark, tables_dir), f"{work}/state")
+    live = board.RegionBoard(ingest, f"{work}/board")
+    board.start_region_board(_pages(spark, tables_dir), live, f"{work}/checkpoint", DRAIN).awaitTermination()
+    live.finish(spark)
+    return live.figures.current(spark)
+
+
 def _drain_to_parquet(spark: SparkSession, stream: DataFrame, purpose: str) -> DataFrame:
     work = fresh_folder(spark, purpose)
     query = dedupe.start_parquet_sink(stream, f"{work}/out", f"{work}/checkpoint", DRAIN)

@@ -90,6 +90,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def leave_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file; one whose name starts with ``_`` is no data to Spark."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(jpath, True).close()
+
+
 def _read(spark: SparkSession, schema: T.StructType, paths: Sequence[str]) -> DataFrame:
     present = [p for p in paths if path_exists(spark, p)]
     if not present:

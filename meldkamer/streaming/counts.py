@@ -8,6 +8,8 @@ overwrites its own partition, so the log never double counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,10 +42,10 @@ def service_day_counts(incidents: DataFrame) -> DataFrame:
 class UpdateLog:
     """A table kept current from update-mode micro-batches.
 
-    Batches land in ``updates/batch_id=N``.  Every ``compact_every`` batches
-    the current table is written as ``snapshots/upto=N``; reads take the
-    latest snapshot plus only the later batch partitions, so reading stays
-    cheap however long the stream runs.
+    Batch N lands in ``updates/batch_id=N``.  Every ``compact_every`` batches the
+    current table is written as ``snapshots/upto=N``.  Reads take the latest
+    snapshot and the few later batches by their names, so no read lists or opens
+    older ones, however long the stream runs.  Every batch has to be published.
     """
 
     def __init__(self, path: str, keys: list[str], compact_every: int = 50) -> None:
@@ -51,38 +53,51 @@ class UpdateLog:
         self.keys = keys
         self.compact_every = compact_every
 
-    def publish(self, updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{self.path}/updates/batch_id={batch_id}")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self._snapshot(updates.sparkSession, batch_id)
+    def _batch(self, batch_id: int) -> str:
+        return f"{self.path}/updates/batch_id={batch_id}"
+
+    def _snapshot(self, number: int) -> str:
+        return f"{self.path}/snapshots/upto={(number + 1) * self.compact_every - 1}"
 
-    def _latest_snapshot(self, spark: SparkSession) -> int | None:
-        if not path_exists(spark, f"{self.path}/snapshots"):
+    def publish(self, updates: DataFrame, batch_id: int) -> None:
+        updates.write.mode("overwrite").parquet(self._batch(batch_id))
+        if (batch_id + 1) % self.compact_every == 0:
+            current = self.current(updates.sparkSession, upto=batch_id)
+            current.write.mode("overwrite").parquet(self._snapshot(batch_id // self.compact_every))
+
+    def _snapshots(self, spark: SparkSession, most: int | None) -> int:
+        """How many whole snapshots there are (at most ``most``), found by halving."""
+
+        def there(number: int) -> bool:
+            return path_exists(spark, f"{self._snapshot(number)}/_SUCCESS")
+
+        if most is None:
+            most = 1
+            while there(most - 1):
+                most *= 2
+        low, high = 0, most
+        while low < high:
+            middle = (low + high) // 2
+            low, high = (middle + 1, high) if there(middle) else (low, middle)
+        return low
+
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        """The latest published row of every key (as of batch ``upto`` when given); None before the first batch."""
+        # The snapshot that ends with ``upto`` itself may be in the making.
+        whole = self._snapshots(spark, None if upto is None else max(upto, 0) // self.compact_every)
+        batch = whole * self.compact_every
+        paths = []
+        while (upto is None or batch <= upto) and path_exists(spark, f"{self._batch(batch)}/_SUCCESS"):
+            paths.append((batch, self._batch(batch)))
+            batch += 1
+        if whole:
+            paths.append((-1, self._snapshot(whole - 1)))
+        if not paths:
             return None
-        marks = spark.read.parquet(f"{self.path}/snapshots").select(F.max("upto")).first()[0]
-        return marks
-
-    def _snapshot(self, spark: SparkSession, batch_id: int) -> None:
-        current = self.current(spark, upto=batch_id)
-        current.write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={batch_id}")
-
-    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """The latest published row of every key (as of batch ``upto`` when given)."""
-        log = spark.read.parquet(f"{self.path}/updates")
-        if upto is not None:
-            log = log.where(F.col("batch_id") <= upto)
-        base = self._latest_snapshot(spark)
-        if base is not None and (upto is None or base < upto):
-            snap = spark.read.parquet(f"{self.path}/snapshots/upto={base}").withColumn(
-                "batch_id", F.lit(base).cast(log.schema["batch_id"].dataType)
-            )
-            log = snap.unionByName(log.where(F.col("batch_id") > base))
+        parts = [spark.read.parquet(path).withColumn("batch_id", F.lit(number)) for number, path in paths]
         latest = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
-        return (
-            log.withColumn("rank", F.row_number().over(latest))
-            .where(F.col("rank") == 1)
-            .drop("rank", "batch_id")
-        )
+        ranked = reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(latest))
+        return ranked.where("rank = 1").drop("rank", "batch_id")
 
 
 def start_live_counts(
