@@ -75,19 +75,22 @@ def without_shared_lines(docs: DataFrame, site: str = "source", least_sites: int
     each = docs.select("doc_id", F.explode(F.array_distinct(F.transform(_lines("text"), _line_key))).alias("line"))
     found = each.join(shared, "line").groupBy("doc_id").agg(F.collect_set("line").alias("shared_lines_found"))
     found = found.join(_near_copied(docs).withColumn("has_near_copy", F.lit(True)), "doc_id", "left")
-    joined = docs.drop("n_removed").join(found, "doc_id", "left")
+    # The documents' columns stay in one of their own, so that none clashes with those added here.
+    kept = [c for c in docs.columns if c.lower() != "n_removed"]
+    joined = docs.select("doc_id", F.struct(*(F.col(f"`{c}`") for c in kept)).alias("doc")).join(found, "doc_id", "left")
 
     # Columns of their own, so that each is computed once.
     found = F.col("shared_lines_found")
-    stays = F.filter(_lines("text"), lambda line: ~F.array_contains(found, _line_key(line)))
+    stays = F.filter(_lines("doc.text"), lambda line: ~F.array_contains(found, _line_key(line)))
     joined = joined.withColumn("lines_that_stay", F.when(found.isNotNull(), stays))
     joined = joined.withColumn("shorter_text", F.array_join("lines_that_stay", "\n"))
-    keeps_most = F.length("shorter_text") * 2 > F.length("text")
+    text = F.col("doc.text")
+    keeps_most = F.length("shorter_text") * 2 > F.length(text)
     changes = F.coalesce(found.isNotNull() & (keeps_most | F.col("has_near_copy").isNull()), F.lit(False))
-    n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
+    n_lines = F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1
     removed = F.when(changes, n_lines - F.size("lines_that_stay")).otherwise(0).cast("long")
-    kept = [F.when(changes, F.col("shorter_text")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "n_removed"]
-    return joined.select(*kept, removed.alias("n_removed"))
+    columns = [F.when(changes, F.col("shorter_text")).otherwise(text) if c == "text" else F.col("doc").getField(c) for c in kept]
+    return joined.select(*(column.alias(c) for column, c in zip(columns, kept)), removed.alias("n_removed"))
 
 
 def boilerplate_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,10 @@ BLOCK = 4096
 COLUMNS = 16
 # Error, in units of 1 / sqrt(columns seen), at which a candidate is abandoned.
 CONFIDENCE = 2.1
+# Error of a squared distance, as a share of the squared lengths.
+ROUNDING = 1e-12
+# The lists that a query looks at hold this many vectors for each neighbour it wants, if there are as many.
+LEAST_SEEN = 100
 
 RESULT_SCHEMA = "query_id long, vec_id long, score double"
 
@@ -71,18 +75,27 @@ def fit_centres(vectors: DataFrame, count: int) -> np.ndarray:
     return centres
 
 
-def _assigned(vectors: DataFrame, centres: np.ndarray, lists: int) -> DataFrame:
-    """``vectors`` with the numbers of their ``lists`` nearest centres."""
+def _assigned(vectors: DataFrame, centres: np.ndarray, sizes: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """``vectors`` with the number of their nearest centre.
+
+    With the ``sizes`` of the lists: the numbers of as many of the nearest ones as
+    make up ``PROBED`` of them and hold ``least`` vectors.
+    """
     known = vectors.sparkSession.sparkContext.broadcast(centres)
 
+    def nearest(distances: np.ndarray) -> list[np.ndarray]:
+        if sizes is None:
+            return list(distances.argmin(axis=1).astype(np.int32)[:, None])
+        order = distances.argsort(axis=1).astype(np.int32)
+        enough = (np.cumsum(sizes[order], axis=1) < least).sum(axis=1) + 1
+        return [row[: max(n, round(PROBED * len(sizes)))] for row, n in zip(order, enough)]
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, BLOCK):
                 batch = whole.slice(start, BLOCK)
-                points = _matrix(batch.column("vector"))
-                distances = _squared(points, known.value)
-                nearest = np.argpartition(distances, lists - 1, axis=1)[:, :lists] if lists < len(known.value) else np.tile(np.arange(lists), (len(points), 1))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(nearest.astype(np.int32)))], names=["vec_id", "vector", "lists"])
+                lists = nearest(_squared(_matrix(batch.column("vector")), known.value))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int32()))], names=["vec_id", "vector", "lists"])
 
     return vectors.mapInArrow(assign, "vec_id long, vector array<double>, lists array<int>")
 
@@ -94,18 +107,21 @@ def _scan(
     size = vectors.shape[1]
     rotation = _rotation(size)
     columns = np.ascontiguousarray((vectors @ rotation).T)
+    longest = (vectors**2).sum(axis=1).max()
     for query, turned, query_id, own in zip(queries, queries @ rotation, query_ids, probed, strict=True):
         left = np.flatnonzero(np.isin(lists, own) & (ids != query_id))
         # The first candidates, compared in full, give the distance to beat.
         first = left[: 4 * k]
         limit = np.partition(((vectors[first] - query) ** 2).sum(axis=1), min(k, len(first)) - 1)[min(k, len(first)) - 1] if len(first) >= k else np.inf
         partial = np.zeros(len(left))
+        # Rounding in the turned columns, which counts where the distance to beat is near 0.
+        rounding = ROUNDING * (longest + (query**2).sum())
         for seen in range(0, size, COLUMNS):
             block = slice(seen, min(seen + COLUMNS, size))
             partial += ((columns[block, left] - turned[block, None]) ** 2).sum(axis=0)
             share = block.stop / size
             slack = 1e-9 if share == 1 else CONFIDENCE / np.sqrt(block.stop)
-            stays = partial <= limit * share * (1 + slack) ** 2
+            stays = partial <= limit * share * (1 + slack) ** 2 + rounding
             left, partial = left[stays], partial[stays]
         exact = np.sqrt(((vectors[left] - query) ** 2).sum(axis=1))
         for at in np.lexsort((ids[left], exact))[:k]:
@@ -161,25 +177,26 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     if not count:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     centres = fit_centres(table, count)
-    # The nearest lists of a small table may hold fewer than k vectors.
-    probed = len(centres) if count <= 100 * k else max(1, round(PROBED * len(centres)))
     shards = min(len(centres), -(-count // BLOCK))
 
     def shard(number: Column) -> Column:
         return F.pmod(number, F.lit(shards))
 
-    listed = _assigned(table, centres, 1).select("vec_id", "vector", F.get("lists", F.lit(0)).alias("list"))
+    listed = _assigned(table, centres).select("vec_id", "vector", F.get("lists", F.lit(0)).alias("list"))
     listed = stored(listed.withColumn("shard", shard(F.col("list"))), "listed")
-    asked = _assigned(usable_vectors(queries), centres, probed)
+    sizes = np.zeros(len(centres), dtype=np.int64)
+    for row in listed.groupBy("list").count().collect():  # MOST_LISTS at most
+        sizes[row["list"]] = row["count"]
+    asked = _assigned(usable_vectors(queries), centres, sizes, LEAST_SEEN * k)
     asked = asked.withColumn("shard", F.explode(F.array_distinct(F.transform("lists", shard))))
     asked = stored(asked.withColumn("lists", F.filter("lists", lambda number: shard(number) == F.col("shard"))), "asked")
 
     blocks = listed.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("v_blocks"))
     rounds = asked.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("q_blocks"))
     # One row for each shard, MOST_LISTS at most.
-    sizes = F.broadcast(blocks.join(rounds, "shard"))
-    left = asked.join(sizes, "shard").select("vec_id", "vector", "lists", "shard", _own_block("q_blocks").alias("q"), _each_block("v_blocks").alias("v"))
-    right = listed.join(sizes, "shard").select("vec_id", "vector", "list", "shard", _own_block("v_blocks").alias("v"), _each_block("q_blocks").alias("q"))
+    shares = F.broadcast(blocks.join(rounds, "shard"))
+    left = asked.join(shares, "shard").select("vec_id", "vector", "lists", "shard", _own_block("q_blocks").alias("q"), _each_block("v_blocks").alias("v"))
+    right = listed.join(shares, "shard").select("vec_id", "vector", "list", "shard", _own_block("v_blocks").alias("v"), _each_block("q_blocks").alias("q"))
     task = ["shard", "q", "v"]
     found = left.groupBy(*task).cogroup(right.groupBy(*task)).applyInArrow(_search(k), RESULT_SCHEMA)
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")

@@ -63,3 +63,12 @@ def test_pages_with_little_text_of_their_own_lose_shared_lines(spark):
 
 def test_empty_table(spark):
     assert without_shared_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_columns_named_like_those_it_works_with(spark):
+    names = "has_near_copy, lines_that_stay, shorter_text, shared_lines_found, doc"
+    rows = [(i, f"{prose(i, 30)}\nAll rights reserved", f"s{i}", *"abcde") for i in range(12)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, source string, {names.replace(',', ' string,')} string")
+    got = without_shared_lines(docs)
+    assert got.columns == [*docs.columns, "n_removed"]
+    assert {tuple(r) for r in got.collect()} == {(i, text.split("\n")[0], *rest, 1) for i, text, *rest in rows}

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from meldkamer.llm.neighbours import nearest_neighbours
 
@@ -65,3 +66,17 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r) for r in nearest_neighbours(table, table).orderBy("query_id").collect()] == [(1, 1, 2, 1.0), (2, 1, 1, 1.0)]
     empty = spark.createDataFrame([], SCHEMA)
     assert nearest_neighbours(empty, empty).count() == 0
+
+
+@pytest.mark.parametrize("size", [64, 100])
+def test_a_vector_that_half_the_table_repeats(spark, size):
+    points = np.random.default_rng(size).normal(size=(300, size)) * 30
+    points[::2] = points[0]
+    rows = [(i, p.tolist(), "x") for i, p in enumerate(points)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    want = brute_force(rows, range(300))
+    for queries in (table.where("vec_id = 0"), table.where("vec_id % 5 = 0")):
+        got = {}
+        for r in nearest_neighbours(table, queries).orderBy("query_id", "rank").collect():
+            got.setdefault(r.query_id, []).append(r.vec_id)
+        assert len(got) == queries.count() and all(found == [i for i, _ in want[q]] for q, found in got.items())
