@@ -24,16 +24,21 @@ from meldkamer.llm.near_copies import near_copy_groups
 from meldkamer.llm.storage import read_table, stored
 
 
+def _own_id(columns: list[str]) -> str:
+    """A name for the documents' own ids that none of their columns has."""
+    return "own_id" + "_" * max((len(c) for c in columns if c.lower().startswith("own_id")), default=0)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a hash of the whole row for ``doc_id``, and the id as ``own_id``.
+    """``docs`` with a hash of the whole row for ``doc_id``, and the id in a column of its own.
 
     It tells rows apart that have no id, or the same one with different texts.
     """
-    return docs.withColumn("own_id", F.col("doc_id")).withColumn("doc_id", F.xxhash64(*docs.columns))
+    return docs.withColumn(_own_id(docs.columns), F.col("doc_id")).withColumn("doc_id", F.xxhash64(*docs.columns))
 
 
 def _unkeyed(keyed: DataFrame, columns: list[str]) -> DataFrame:
-    return keyed.withColumn("doc_id", F.col("own_id")).select(columns)
+    return keyed.withColumn("doc_id", F.col(_own_id(columns))).select(columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +58,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """The document with the smallest id of each group of near-copies; a row logged twice stays once."""
     keyed = _keyed(docs)
     groups = near_copy_groups(keyed).select("doc_id", "component_id").distinct()
-    first = F.min(F.struct(F.col("own_id").isNull().alias("no_id"), "own_id", "doc_id")).alias("first")
-    kept = groups.join(keyed.select("doc_id", "own_id").distinct(), "doc_id").groupBy("component_id").agg(first)
+    own_id = _own_id(docs.columns)
+    first = F.min(F.struct(F.col(own_id).isNull().alias("no_id"), own_id, "doc_id")).alias("first")
+    kept = groups.join(keyed.select("doc_id", own_id).distinct(), "doc_id").groupBy("component_id").agg(first)
     return _unkeyed(keyed.join(kept.select("first.doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), docs.columns)
 
 
