@@ -149,16 +149,6 @@ def run_totals(summary: DataFrame) -> DataFrame:
     )
 
 
-def with_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give rows unique ids above every stored id.
-
-    ``rows`` must be materialized (checkpointed or read from a written table)
-    so that task retries see the same partitions and hand out the same ids.
-    """
-    base = stored.select(F.coalesce(F.max("id"), F.lit(0)) + F.lit(1)).scalar()
-    return rows.withColumn("id", base + F.monotonically_increasing_id())
-
-
 def fullest_sightings(incidents: DataFrame) -> DataFrame:
     """The most detail lines that any page lists for each incident key; the earliest such page counts."""
     order = F.struct((-F.size("details")).alias("fewest"), *ARRIVAL_ORDER)

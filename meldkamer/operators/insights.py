@@ -199,16 +199,13 @@ def _plain(value):
 
 
 def _samples_text(samples: Column) -> Column:
+    """One line per sample: its number, time, region and message, with the detail lines in brackets."""
+
     def one(s: Column, i: Column) -> Column:
-        return F.concat_ws(
-            "\n",
-            F.concat(F.lit("Incident "), (i + 1).cast("string"), F.lit(":")),
-            F.concat(F.lit("timestamp: "), F.date_format(s["timestamp"], "yyyy-MM-dd HH:mm:ss")),
-            F.concat(F.lit("service_type: "), s["service_type"]),
-            F.concat(F.lit("region: "), s["region"]),
-            F.concat(F.lit("message: "), s["message"]),
-            F.concat(F.lit("details: "), F.coalesce(s["details"], F.lit("None"))),
-        )
+        units = F.replace(F.coalesce(s["details"], F.lit("")), F.lit("\n"), F.lit("; "))
+        place = F.when(s["region"] == "", "unknown region").otherwise(s["region"])
+        text = F.concat((i + 1).cast("string"), F.lit(". "), F.date_format(s["timestamp"], "HH:mm"), F.lit(", "), place, F.lit(": "), s["message"])
+        return F.concat(text, F.when(units == "", "").otherwise(F.concat(F.lit(" ["), units, F.lit("]"))))
 
     return F.array_join(F.transform(samples, one), "\n")
 

@@ -20,6 +20,7 @@ from meldkamer.operators import profiles as P
 from meldkamer.operators import quality as Q
 from meldkamer.operators import repeats as RC
 from meldkamer.operators import reporting as R
+from meldkamer.operators import surges as SU
 from meldkamer.session import configure, fresh_folder
 from meldkamer.sources import tables as S
 
@@ -218,6 +219,11 @@ def repeat_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RC.repeat_calls(_incidents(spark, tables_dir))
 
 
+def surge_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and where far more calls came in than usual."""
+    return SU.surge_episodes(_incidents(spark, tables_dir))
+
+
 def linked_alert_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.linked_alert_groups(_incidents(spark, tables_dir))
 
