@@ -1,4 +1,7 @@
-from meldkamer.llm.decontamination import find_benchmark_items
+import math
+import random
+
+from meldkamer.llm.decontamination import LEAST_SIMILARITY, find_benchmark_items
 from tests.llm.corpus import prose
 
 DOCS, ITEMS = "doc_id long, text string, item_id string", "item_id long, text string"
@@ -47,6 +50,48 @@ def test_finds_items_with_words_put_in_or_left_out(spark):
     assert {(r.doc_id, r.item_id): (r.start_word, r.end_word) for r in got} == want
 
 
+def _shingles(words):
+    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+
+def test_finds_the_same_as_comparing_every_passage(spark):
+    rng = random.Random(3)
+    opening = prose(77, 9).split()  # several items begin alike
+    items = {k: (opening if k % 2 else []) + prose(600 + k, rng.randrange(12, 50)).split() for k in range(8)}
+    sets = {k: _shingles(words) for k, words in items.items()}
+    every = [s for own in sets.values() for s in own]
+    weight = {s: 1 + math.log(len(items) / every.count(s)) for s in every}
+    docs = {}
+    for i in range(60):
+        text = list(items[i % 8])
+        for _ in range(i % 3):
+            at = rng.randrange(len(text))
+            text[at : at + rng.randrange(3)] = ["new"] * rng.randrange(3)
+        text = text[rng.randrange(4) :]
+        docs[i] = prose(i, 6).split() + text + prose(900 + i, 5).split()
+
+    want = {}
+    for i, words in docs.items():
+        for k, own in sets.items():
+            total = sum(weight[s] for s in own)
+            for start in range(len(words) - 4):
+                seen, common, union = set(), 0.0, total
+                for end in range(start + 5, len(words) + 1):
+                    shingle = tuple(words[end - 5 : end])
+                    if shingle in own and shingle not in seen:
+                        common += weight[shingle]
+                    elif shingle not in seen:
+                        union += weight.get(shingle, 1 + math.log(len(items)))
+                    seen.add(shingle)
+                    if common / union >= LEAST_SIMILARITY:
+                        want[i, k] = max(want.get((i, k), 0), common / union)
+    rows = spark.createDataFrame([(i, " ".join(w), "") for i, w in docs.items()], DOCS)
+    known = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], ITEMS)
+    got = {(r.doc_id, r.item_id): r.similarity for r in find_benchmark_items(rows, known).collect()}
+    assert got.keys() == want.keys() and 20 < len(want) < 60
+    assert all(abs(got[pair] - want[pair]) < 1e-4 for pair in want)
+
+
 def test_several_passes_over_a_large_benchmark(spark, monkeypatch):
     from meldkamer.llm import decontamination
 
