@@ -4,7 +4,7 @@ Four kinds of evidence meet in Bayes' rule:
 
 * the text: likelihood of its letter triples under each language, with triples
   counted over all texts that declare one;
-* the declared language of the markup;
+* the declared language of the markup; the corpus knows the languages that it declares;
 * the suffix of the site's address, and the site: how its other texts read.
   Sites take their prior from their suffix, and suffixes from the whole corpus,
   so a site with few texts says little of its own.
@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meldkamer.llm.joins import join_groups
 from meldkamer.llm.storage import read_table, stored
 from meldkamer.sources.html_rows import ship_package
 
-LANGUAGES = ("de", "en", "es", "fr")
+# Texts that must declare a language for the corpus to know it.
+LEAST_DECLARED = 10
 # Chance that a declared language is the text's own.
 DECLARED_RIGHT = 0.9
 # Texts' worth of evidence that a suffix takes from the corpus and a site from its suffix.
@@ -70,6 +72,21 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
 
 
+def _code(declared: str) -> Column:
+    """The two-letter language code that a declaration such as ``en-GB`` begins with, or an empty text."""
+    return F.regexp_extract(F.lower(F.col(declared).cast("string")), "^([a-z]{2})(?![a-z])", 1)
+
+
+def _number(declared: str, languages: tuple[str, ...]) -> Column:
+    return F.array_position(F.array(*map(F.lit, languages)), _code(declared)) - 1
+
+
+def declared_languages(docs: DataFrame, declared: str = "lang") -> tuple[str, ...]:
+    """Codes of the languages that at least ``LEAST_DECLARED`` texts declare."""
+    counts = docs.where("text is not null").groupBy(_code(declared).alias("code")).agg(F.count(F.lit(1)).alias("n"))
+    return tuple(sorted(r.code for r in counts.where((F.col("n") >= LEAST_DECLARED) & (F.col("code") != "")).collect()))
+
+
 def triple_counts(docs: DataFrame, declared: str, languages: tuple[str, ...]) -> np.ndarray:
     """Letter triples of all texts that declare each language: one row of counts per language."""
 
@@ -87,8 +104,7 @@ def triple_counts(docs: DataFrame, declared: str, languages: tuple[str, ...]) ->
             [pa.array(language), pa.array(slot), pa.array(totals[language, slot])], names=["language", "slot", "n"]
         )
 
-    number = F.array_position(F.array(*map(F.lit, languages)), F.lower(F.substring(declared, 1, 2))) - 1
-    labelled = docs.select(number.alias("language"), "text").where("language >= 0 and text is not null")
+    labelled = docs.select(_number(declared, languages).alias("language"), "text").where("language >= 0 and text is not null")
     counts = labelled.mapInArrow(count, "language long, slot long, n double")
     # At most one row for each language and slot comes back.
     found = counts.groupBy("language", "slot").agg(F.sum("n").alias("n")).toArrow()
@@ -130,7 +146,7 @@ def _shares(logs: Column) -> Column:
 
 
 def _sums(column: str, size: int) -> Column:
-    return F.array(*(F.sum(F.get(column, F.lit(i))) for i in range(size)))
+    return F.array(*(F.coalesce(F.sum(F.get(column, F.lit(i))), F.lit(0.0)) for i in range(size)))
 
 
 def _smoothed(own: str, n: str, wider: Column) -> Column:
@@ -141,15 +157,16 @@ def identify_languages(
     docs: DataFrame,
     declared: str = "lang",
     site: str = "source",
-    languages: tuple[str, ...] = LANGUAGES,
+    languages: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """The most likely language of each text, one row for each row of ``docs``.
 
     Returns ``doc_id``, ``language`` (null when the text reads like none of
     ``languages``), ``chance`` (of that outcome) and ``accepted`` (a language
     with a chance of ``LEAST_CHANCE`` or more).  ``declared`` names the column
-    with the markup's language, of which the first two letters count, and
-    ``site`` the one with the host name.
+    with the markup's language, as a two-letter code that a region may follow,
+    and ``site`` the one with the host name.  Without ``languages``, those of
+    ``declared_languages`` are told apart; if there are none, no text is accepted.
 
     A text without letters has no language and is not accepted.  A missing or
     unknown declared language is no evidence.  Rows without a site share one.
@@ -157,10 +174,14 @@ def identify_languages(
     """
     spark = docs.sparkSession
     ship_package(spark)
+    languages = declared_languages(docs, declared) if languages is None else languages
+    if not languages:
+        unknown = F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("chance")
+        return docs.select("doc_id", *unknown, F.lit(False).alias("accepted"))
     options = len(languages) + 1
     columns = [
         F.col("doc_id"),
-        (F.array_position(F.array(*map(F.lit, languages)), F.lower(F.substring(declared, 1, 2))) - 1).alias("declared"),
+        _number(declared, languages).alias("declared"),
         F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
         F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_text"),
     ]
@@ -169,17 +190,16 @@ def identify_languages(
 
     suffix = F.regexp_extract("site", r"\.([^.]+)$", 1)
     sites = (
-        read.where("has_text")
-        .withColumn("shares", _shares(F.col("evidence")))
+        read.withColumn("shares", F.when(F.col("has_text"), _shares(F.col("evidence"))))
         .groupBy("site")
-        .agg(_sums("shares", options).alias("sums"), F.count(F.lit(1)).alias("n"))
+        .agg(_sums("shares", options).alias("sums"), F.count("shares").alias("n"), F.count(F.lit(1)).alias("site_rows"))
         .withColumn("suffix", suffix)
     )
-    suffixes = sites.groupBy("suffix").agg(_sums("sums", options).alias("sums"), F.sum("n").alias("n"))
-    corpus = suffixes.agg(_sums("sums", options).alias("all_sums"), F.sum("n").alias("all_n")).first()
+    suffixes = sites.groupBy("suffix").agg(_sums("sums", options).alias("sums"), F.sum("n").alias("n"), F.sum("site_rows").alias("site_rows"))
+    corpus = suffixes.agg(_sums("sums", options).alias("all_sums"), F.sum("n").alias("all_n"), F.sum("site_rows").alias("all_rows")).first()
     overall = F.array(*(F.lit(((x or 0.0) + 1) / ((corpus.all_n or 0) + options)) for x in corpus.all_sums))
     suffixes = suffixes.select("suffix", _smoothed("sums", "n", overall).alias("wider"))
-    priors = sites.join(suffixes, "suffix").select("site", _smoothed("sums", "n", F.col("wider")).alias("prior"))
+    priors = sites.join(suffixes, "suffix").select("site", _smoothed("sums", "n", F.col("wider")).alias("prior"), "site_rows")
 
     wrong = (1 - DECLARED_RIGHT) / (options - 1)
     markup = F.transform(
@@ -188,7 +208,7 @@ def identify_languages(
     )
     beliefs = F.zip_with(F.zip_with("evidence", markup, lambda a, b: a + b), F.transform("prior", lambda p: F.log(p)), lambda a, b: a + b)
     judged = (
-        read.join(priors, "site", "left")
+        join_groups(read, priors, ["site"], "site_rows", corpus.all_rows or 0)
         .withColumn("beliefs", F.when(F.col("has_text"), beliefs))
         .withColumn("shares", _shares(F.col("beliefs")))
         .withColumn("chance", F.array_max("shares"))

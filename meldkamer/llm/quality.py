@@ -22,6 +22,7 @@ from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meldkamer.llm.joins import join_groups
 from meldkamer.llm.storage import read_table, stored
 from meldkamer.llm.words import PIECE_BYTES, hash_words, mix
 from meldkamer.sources.html_rows import ship_package
@@ -166,7 +167,8 @@ def judge_texts(docs: DataFrame, labels: DataFrame, site: str = "source", path:
         of_site = (F.col(f"site_{c}") + PRIOR_TEXTS * overall) / (F.col("site_n") + PRIOR_TEXTS)
         of_path = (F.col(c) + PRIOR_TEXTS * of_site) / (F.col("n") + PRIOR_TEXTS)
         priors = priors.withColumn(f"path_{c}", SITE_WEIGHT * (_log_odds(of_path) - _log_odds(overall)))
-    fused = read.join(priors.select("site", "path", "path_quality", "path_toxic"), ["site", "path"])
+    priors = priors.select("site", "path", "path_quality", "path_toxic", "n")
+    fused = join_groups(read, priors, ["site", "path"], "n", corpus.all_n or 0)
     quality, toxicity = (_chance(F.col(c) + F.col(f"path_{c}")) for c in _LABELS)
     return fused.select("doc_id", quality.alias("quality"), toxicity.alias("toxicity")).withColumn(
         "kept", (F.col("quality") >= 0.5) & (F.col("toxicity") <= 0.5)

@@ -7,18 +7,19 @@ most of those are identifiers or samples, so one is reported only when the
 corpus shows it to belong to few owners.
 
 Ownership is counted over the whole corpus: every value is reduced to a hash,
-and distinct documents and owners are counted for each hash.  Values that many
-owners hold are copied examples from manuals or licences; values of one owner
-look like live credentials.
+and distinct repositories and owners are counted for each hash.  Values that
+many of them hold are copied examples from manuals or licences; values of one
+owner in a few repositories look like live credentials.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meldkamer.llm.joins import join_groups
 from meldkamer.llm.storage import read_table, stored
 
 KINDS = ("assign", "access", "hex", "opaque")
@@ -37,17 +38,18 @@ OPAQUE = (
 )
 PATTERNS = dict(zip(KINDS, (ASSIGN, ACCESS, HEX, OPAQUE), strict=True))
 SHORTEST_ASSIGNED = 6
-# A value that this many owners hold is a copied example.
+# A value that this many owners hold, or that stands in this many repositories of any owner, is a copied example.
 COPIED_OWNERS = 3
+COPIED_REPOSITORIES = 20
 
-_SPANS = "array<struct<start:int,kind:int,end:int,value:long>>"
+_MATCHES = "array<struct<kind:int,place:int,gap:int,length:int,value:long,long_enough:boolean>>"
 
 
 def _matches(text: Column, kind: str) -> Column:
-    """Spans of a pattern's matches, as code points with the end exclusive.
+    """A pattern's matches in order, with their lengths and those of the gaps before them.
 
-    The text between two matches comes from splitting at them, so each match
-    starts where the lengths of all earlier parts add up to.
+    The gaps come from splitting the text at the matches.  Each match ends where
+    all lengths up to it add up to, which ``_spans`` computes.
     """
     pattern = F.lit(PATTERNS[kind])
     parts = F.arrays_zip(
@@ -56,24 +58,26 @@ def _matches(text: Column, kind: str) -> Column:
         F.regexp_extract_all(text, pattern, 1).alias("value"),
     )
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.length(part["hit"])
-        span = F.struct(
-            start.alias("start"),
+    def match(part: Column, place: Column) -> Column:
+        least = SHORTEST_ASSIGNED if kind == "assign" else 1
+        return F.struct(
             F.lit(KINDS.index(kind)).alias("kind"),
-            end.alias("end"),
+            place.alias("place"),
+            F.length(part["gap"]).alias("gap"),
+            F.length(part["hit"]).alias("length"),
             F.xxhash64(part["value"]).alias("value"),
+            (F.length(part["value"]) >= least).alias("long_enough"),
         )
-        long_enough = part["hit"].isNotNull()
-        if kind == "assign":
-            long_enough &= F.length(part["value"]) >= SHORTEST_ASSIGNED
-        spans = F.when(long_enough, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(F.coalesce(end, start).alias("at"), spans.alias("spans"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    found = F.aggregate(parts, empty, step, lambda done: done["spans"])
-    return F.when(text.rlike(PATTERNS[kind]), found).otherwise(F.array().cast(_SPANS))
+    return F.when(text.rlike(PATTERNS[kind]), F.transform(parts, match)).otherwise(F.array().cast(_MATCHES))
+
+
+def _spans(found: DataFrame) -> DataFrame:
+    """One row for each match, with its ``span`` in code points, the end exclusive."""
+    each = found.select("row", "owner", "repository", F.inline("matches")).where("length is not null")
+    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "kind").orderBy("place")).cast("int")
+    span = F.struct((F.col("end") - F.col("length")).alias("start"), "kind", "end")
+    return each.withColumn("end", end).where("long_enough").select("row", "owner", "repository", "value", span.alias("span"))
 
 
 def _joined(spans: Column) -> Column:
@@ -90,17 +94,19 @@ def _of_kind(number: int) -> Callable[[Column], Column]:
     return lambda span: span["kind"] == number
 
 
-def find_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "source") -> DataFrame:
     """Secrets of every text, one row for each row of ``docs``.
 
     Returns ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex``, the base
     matches; ``base_spans`` and ``spans``, text of the form
     ``kind:start:end,...`` in order of start and kind, without and with the
     spans that ownership adds; ``n_live`` and ``n_copied``, how many spans hold
-    a value of fewer than ``COPIED_OWNERS`` owners, or of more.
+    a value that looks live, or copied.
 
-    A null text reads as empty and has no spans.  Rows without an owner count
-    as one owner; repeated rows count once for ownership and each get a result.
+    ``owner`` and ``repository`` name the columns that say where a text comes
+    from; repositories of different owners are different ones.  A null text
+    reads as empty and has no spans.  Rows without an owner count as one owner,
+    and an owner's rows without a repository as one repository; repeated rows count once for ownership and each get a result.
     Other columns of ``docs`` are ignored.
     """
     text = F.coalesce("text", F.lit(""))
@@ -108,32 +114,41 @@ def find_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
-        F.concat(*(_matches(text, kind) for kind in KINDS)).alias("spans"),
+        F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
+        F.concat(*(_matches(text, kind) for kind in KINDS)).alias("matches"),
     )
     # Written once: the row numbers stay the same when a later task is retried.
-    found = stored(found, "secret-spans")
-    each = found.select("row", "owner", F.explode("spans").alias("span"))
-    owners = (
-        each.select(F.col("span.value").alias("value"), "owner")
-        .distinct()
+    found = stored(found, "secret-matches")
+    each = stored(_spans(found), "secret-spans")
+    holders = (
+        each.groupBy("value", "owner", "repository")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("value", "owner")
+        .agg(F.count(F.lit(1)).alias("repositories"), F.sum("n").alias("n"))
         .groupBy("value")
-        .agg((F.count(F.lit(1)) >= COPIED_OWNERS).alias("copied"))
+        .agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"), F.sum("n").alias("n"))
+    )
+    copied = (F.col("owners") >= COPIED_OWNERS) | (F.col("repositories") >= COPIED_REPOSITORIES)
+    holders = stored(holders.select("value", copied.alias("copied"), "n"), "secret-holders")
+    total = holders.agg(F.sum("n")).first()[0] or 0
+
+    # Of the base spans, those before a loose one reach furthest to its right, and the next one starts first.
+    opaque = KINDS.index("opaque")
+    order = "(PARTITION BY row ORDER BY span.start, span.kind)"
+    judged = join_groups(each, holders, ["value"], "n", total).withColumns(
+        {
+            "last_end": F.expr(f"max(IF(span.kind < {opaque}, span.end, NULL)) OVER {order}"),
+            "next_start": F.expr(f"lead(IF(span.kind < {opaque}, span.start, NULL)) IGNORE NULLS OVER {order}"),
+        }
     )
+    covered = (F.col("last_end") > F.col("span.start")) | (F.col("next_start") < F.col("span.end"))
+    stays = (F.col("span.kind") < opaque) | ~(F.col("copied") | F.coalesce(covered, F.lit(False)))
     judged = (
-        each.withColumn("value", F.col("span.value"))
-        .join(owners, "value")
+        judged.where(stays)
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("span.start", "span.kind", "span.end", "copied"))).alias("spans"))
+        .withColumn("base", F.filter("spans", lambda s: s["kind"] < opaque))
     )
-    opaque = KINDS.index("opaque")
-    base = F.filter("spans", lambda s: s["kind"] != opaque)
-    judged = judged.withColumn("base", F.coalesce(base, F.array()))
-
-    def stays(span: Column) -> Column:
-        covered = F.exists("base", lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
-        return (span["kind"] != opaque) | (~span["copied"] & ~covered)
-
-    judged = judged.withColumn("spans", F.filter("spans", stays))
     return (
         found.select("row", "doc_id")
         .join(judged, "row", "left")

@@ -44,6 +44,15 @@ def test_site_and_declaration_decide_for_a_short_text(spark, rows):
     assert {r.doc_id: r.language for r in got.where("doc_id >= 900").collect()} == {900: "fr", 901: "en", 902: "fr"}
 
 
+def test_tells_apart_what_the_corpus_declares(spark, rows):
+    other = {"en": "nl-BE", "fr": "PT"}
+    renamed = [(i, text, other.get(lang, lang), site, x) for i, text, lang, site, x in rows]
+    got = identify_languages(spark.createDataFrame(renamed, SCHEMA)).collect()
+    assert {(r.doc_id, r.language) for r in got} == {(i, "nl" if i % 3 else "pt") for i, *_ in rows}
+    silent = [(i, text, None, site, x) for i, text, _, site, x in rows]
+    assert not any(r.accepted for r in identify_languages(spark.createDataFrame(silent, SCHEMA)).collect())
+
+
 def test_pages_and_empty_tables(spark):
     html = "<html data-x=1 lang='{}'><style>p{{}}</style><p>{}</p></html>"
     pages = [(i, f"https://www.s{i % 4}.example/x", html.format(lang, speech(lang, i, 30))) for i, lang in enumerate(["en", "fr"] * 30)]
