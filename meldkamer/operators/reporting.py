@@ -206,8 +206,8 @@ def daily_series(incidents: DataFrame, region: str | None = None) -> DataFrame:
     )
 
 
-def hotspots(incidents: DataFrame, region: str | None = None, k: int = 5) -> DataFrame:
-    """The ``k`` busiest regions of each day, ties by region name (code point order).
+def hotspots(incidents: DataFrame, region: str | None = None, k: int | None = 5) -> DataFrame:
+    """The ``k`` busiest regions of each day (all for None), ties by region name (code point order).
 
     The rank filter is a literal bound, so Spark plans it as a window group
     limit and drops losing rows before they are sorted.
@@ -220,7 +220,7 @@ def hotspots(incidents: DataFrame, region: str | None = None, k: int = 5) -> Dat
     rank = Window.partitionBy("day").orderBy(F.desc("incidents"), F.asc("region"))
     return (
         counts.withColumn("rank", F.row_number().over(rank))
-        .where(F.col("rank") <= k)
+        .where(F.lit(True) if k is None else F.col("rank") <= k)
         .select("day", F.col("rank").cast("int"), F.col("region").alias("location"), "incidents")
     )
 

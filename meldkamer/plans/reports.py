@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meldkamer.operators import analyses as A
 from meldkamer.operators import approx as X
+from meldkamer.operators import claims as C
 from meldkamer.operators import dashboard as D
 from meldkamer.operators import filters as FL
 from meldkamer.operators import forecast as FC
@@ -273,6 +274,11 @@ def analysis_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.analysis_staleness(incidents, _analysis_totals(spark, tables_dir))
 
 
+def check_analysis_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions that each stored analysis names, with the incidents they really had that day."""
+    return C.check_analysis_regions(_incidents(spark, tables_dir), read_stored_analyses(spark, tables_dir))
+
+
 def dashboard(spark: SparkSession, tables_dir: str, region: str | None = None) -> DataFrame:
     """The dashboard row of every day (filter on ``day`` for one day's view)."""
     return D.dashboard(_incidents(spark, tables_dir), read_stored_analyses(spark, tables_dir), region)
