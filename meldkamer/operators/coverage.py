@@ -28,13 +28,16 @@ def _beyond(df: DataFrame, value: str, out: str, later: bool = False) -> DataFra
 def page_spans(parsed: DataFrame) -> DataFrame:
     """The time that each page with incidents covers, from ``start`` to ``end``."""
     times = F.transform("incidents", lambda i: i["timestamp"])
-    pages = parsed.where(F.size("incidents") > 0).select(
-        "run_id", "page_no", "fetched_at", F.array_min(times).alias("start"), F.array_max(times).alias("newest")
-    )
-    before = pages.select("run_id", (F.col("page_no") + 1).alias("page_no"), F.col("start").alias("before"))
+    pages = parsed.select("run_id", "page_no", "fetched_at", F.array_min(times).alias("start"), F.array_max(times).alias("newest"))
     fetched = F.when(F.col("page_no") == 1, F.col("fetched_at"))
-    return pages.join(before, ["run_id", "page_no"], "left").select(
-        "run_id", "page_no", "start", F.greatest("newest", fetched, "before").alias("end")
+    own = F.struct("page_no", "start", F.greatest("newest", fetched).alias("end"))
+    # Each page tells the next one where it starts; joining pages with themselves would parse all of them twice.
+    following = F.struct((F.col("page_no") + 1).alias("page_no"), F.lit(None).cast("timestamp_ntz").alias("start"), F.col("start").alias("end"))
+    return (
+        pages.select("run_id", F.explode_outer(F.array(own, following)).alias("p"))
+        .groupBy("run_id", "p.page_no")
+        .agg(F.max("p.start").alias("start"), F.max("p.end").alias("end"))
+        .where("start is not null")
     )
 
 

@@ -49,3 +49,9 @@ def test_what_a_page_covers(spark):
     got = {(r.page_no, r.start.hour, r.end.hour) for r in page_spans(parse_pages(pages)).collect()}
     # Page 4 follows one that failed, so it covers no more than its own incidents.
     assert got == {(1, 10, 12), (2, 9, 10), (4, 6, 7)}
+
+
+def test_pages_are_parsed_once(spark):
+    pages = pages_frame(spark, [(1, 1, ts("2025-03-01 12:00:00"), 200, "<table></table>")])
+    plan = page_spans(parse_pages(pages))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
