@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from meldkamer.functions import (
     strip_text,
     trend_label,
 )
+from meldkamer.session import configure
 
 
 def _one(spark, expr, value, schema="v string"):
@@ -151,3 +153,13 @@ def test_samples_json_round_trip(spark, data_root):
     direct = _samples_by_service(incidents).select("day", "service_type", F.col("samples").alias("s"))
     assert packed.exceptAll(direct).count() == 0 and direct.exceptAll(packed).count() == 0
     assert samples_json(incidents).where(F.col("samples").contains('"details":null')).count() > 0
+
+
+def test_python_workers_get_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["n"])
+
+    configure(spark)
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    assert max(r.n for r in texts.mapInArrow(sizes, "n long").collect()) < 5_000_000
