@@ -4,12 +4,14 @@ The production tokenizer is a single regular-expression pass; this slower
 restatement on ``html.parser`` is what it must agree with.
 """
 
+import tracemalloc
 from html.parser import HTMLParser
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from meldkamer.sources.html_rows import table_rows
+from meldkamer.sources.html_rows import _tokenize_batches, table_rows
 
 _CELL_TAGS = ("td", "th")
 
@@ -129,3 +131,23 @@ def test_tokenizer_agrees_with_stdlib_parser_on_landed_pages(data_root, folder):
     assert pages
     for markup in pages:
         assert table_rows(markup) == stdlib_table_rows(markup)
+
+
+def test_plain_rows_read_as_tag_by_tag():
+    plain = '<tr><td class="a">x &lt;<b>y</b></td> z <td></td></tr>'
+    # A space in the closing tags makes the same rows take the way of irregular ones.
+    irregular = plain.replace("</td>", "</td >")
+    for page in ("<table>%s%s</table>", "<table><tr><td>%s%s</table>", "%s<table><tr>%s", "<table><tr/>%s<td>%s"):
+        assert table_rows(page % (plain, plain)) == table_rows(page % (irregular, irregular))
+
+
+def test_a_batch_takes_little_more_room_than_its_pages():
+    page = "<table>" + '<tr><td class="a">text of a cell</td><td></td><td></td><td>more</td></tr>' * 80 + "</table>"
+    numbers = pa.array([1] * 600)
+    names = ["run_id", "page_no", "fetched_at", "http_status", "html"]
+    batch = pa.RecordBatch.from_arrays([*[numbers] * 4, pa.array([page] * 600)], names=names)
+    tracemalloc.start()
+    assert sum(out.num_rows for out in _tokenize_batches(iter([batch]))) == 600
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < batch.nbytes
