@@ -44,6 +44,8 @@ BURST = 4096
 MOST_HELD = 1_000_000
 # Subtrees are spilled together in runs of about this many phrases.
 RUN_SIZE = 100_000
+# A task counts up to this many splits of the input together, if all cores stay busy.
+SPLITS_PER_TASK = 16
 # Phrases of up to this many words are counted by their hashes first.
 LONGEST_HASHED = 3
 # The bit field has 64 bits or more for each frequent hash, up to 64 MB in all.
@@ -316,13 +318,24 @@ def _phrase_runs(field: Broadcast):
     return run
 
 
+def _larger_shares(texts: DataFrame) -> DataFrame:
+    """``texts`` in fewer partitions, at least two for each core.
+
+    Every task reports each phrase that it has seen.  One task for each split would
+    report the common ones as often as there are splits, so the reports would grow
+    with the input times the number of phrases.
+    """
+    splits = texts.rdd.getNumPartitions()
+    return texts.coalesce(max(2 * texts.sparkSession.sparkContext.defaultParallelism, splits // SPLITS_PER_TASK))
+
+
 def phrase_counts(docs: DataFrame, least_times: int = LEAST_TIMES) -> tuple[DataFrame, DataFrame]:
     """Words and phrases with ``least_times`` occurrences or more, and each language's number of words."""
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.where(F.col("text").isNotNull()).select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     field = spark.sparkContext.broadcast(frequent_keys(texts, least_times))
-    runs = stored(texts.mapInArrow(_phrase_runs(field), RUN_SCHEMA), "phrase-runs")
+    runs = stored(_larger_shares(texts).mapInArrow(_phrase_runs(field), RUN_SCHEMA), "phrase-runs")
     totals = runs.where("n_words = 0").groupBy("lang").agg(F.sum("times").alias("n"))
     merged = runs.where("n_words > 0").repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "n_words").agg(F.sum("times").alias("times"))
     return stored(merged.where(F.col("times") >= least_times), "phrase-counts"), stored(totals, "language-words")

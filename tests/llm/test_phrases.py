@@ -8,6 +8,7 @@ import pytest
 
 from meldkamer.llm import phrases
 from meldkamer.llm.phrases import PhraseTrie, fixed_phrases
+from meldkamer.llm.storage import stored
 
 SCHEMA = "doc_id long, text string, lang string, phrase int, n int"
 
@@ -90,6 +91,16 @@ def test_mistakes_of_the_bit_field_change_no_count():
     assert {p for p, n in true.items() if n >= 5} <= got.keys()
 
 
+def test_reports_do_not_grow_with_the_number_of_splits(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(phrases, "stored", lambda frame, purpose: kept.setdefault(purpose, stored(frame, purpose)))
+    docs = spark.createDataFrame([(i, "ka lo mi né", "en", 0, 0) for i in range(256)], SCHEMA).repartition(64)
+    counts, _ = phrases.phrase_counts(docs, least_times=5)
+    assert {(r.phrase, r.times) for r in counts.collect()} >= {("ka lo mi né", 256), ("mi", 256)}
+    # Four words and six phrases of several, and the number of all words.
+    assert kept["phrase-runs"].count() <= 11 * 2 * spark.sparkContext.defaultParallelism
+
+
 def test_scores_of_very_large_counts_are_exact(spark):
     big = 10**13
     counts = spark.createDataFrame([("en", "a b", 2, big - 7), ("en", "a", 1, big), ("en", "b", 1, big - 3)], phrases.RUN_SCHEMA)
