@@ -35,6 +35,12 @@ def test_strip_matches_python_strip(spark, raw, expected):
     assert _one(spark, strip_text(strip_text(F.col("v"))), raw) == expected
 
 
+def test_strip_knows_every_white_space_character(spark):
+    texts = [f"{chr(i)}x{chr(i)}" for i in range(1, 0x3100)]
+    found = spark.createDataFrame([(t,) for t in texts], "v string").select("v", strip_text(F.col("v")).alias("out"))
+    assert {r.v: r.out for r in found.collect()} == {t: t.strip() for t in texts}
+
+
 @pytest.mark.parametrize(
     "raw, expected",
     [

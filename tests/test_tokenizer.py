@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from meldkamer.sources.html_rows import _tokenize_batches, table_rows
+from meldkamer.sources.html_rows import _TableRows, _tokenize_batches, table_rows
 
 _CELL_TAGS = ("td", "th")
 
@@ -141,6 +141,14 @@ def test_plain_rows_read_as_tag_by_tag():
         assert table_rows(page % (plain, plain)) == table_rows(page % (irregular, irregular))
 
 
+def test_plain_rows_of_a_table_in_a_cell_are_read_whole(monkeypatch):
+    row = '<tr><td class="a">x &lt;<b>y</b></td> z <td></td></tr>'
+    page = f"<table><tr><td>before<table>{row} {row}</table>after</td></tr></table>"
+    # Reading them tag by tag gives the same rows in four times the time.
+    monkeypatch.setattr(_TableRows, "tokens", None)
+    assert table_rows(page) == stdlib_table_rows(page)
+
+
 def test_a_batch_takes_little_more_room_than_its_pages():
     page = "<table>" + '<tr><td class="a">text of a cell</td><td></td><td></td><td>more</td></tr>' * 80 + "</table>"
     numbers = pa.array([1] * 600)
