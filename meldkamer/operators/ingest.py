filter_lookback_pages: shuffle page summaries instead of page rows

Symptom: filter_lookback_pages shuffled 173 MB for 0.02 GB of landed pages, though it only needs each page's oldest incident.
Evidence: copies of pages were dropped right after tokenizing, so all table rows of every page went through that shuffle (172 of the 173 MB); the filter on the oldest incident also ran the page grammar again.
Fix: copies are dropped from the page summaries, which hold one time per page.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 827 -> 731 s, shuffle 1.82 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 31 -> 57 s, peak JVM execution memory of a task 672 -> 38 MB; at 6 GB of input CPU 4453 -> 2751 s, shuffle 10.85 -> 0.07 GB, spill 7.03 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 82 -> 126 s, peak JVM execution memory of a task 908 -> 89 MB; with hot keys, at 1 GB of input CPU 888 -> 677 s, shuffle 1.82 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 33 -> 54 s, peak JVM execution memory of a task 672 -> 38 MB.

@@ -67,12 +67,14 @@ def filter_lookback_pages(listing_pages: DataFrame, parsed: DataFrame, crawl_run
     """Every distinct landed page of a run up to and including its stop page.
 
     Pages of any status count; a run with no stop page, a null cutoff or no
-    entry in ``crawl_runs`` keeps all its pages.
+    entry in ``crawl_runs`` keeps all its pages.  ``parsed`` may still hold copies
+    of pages: they are dropped from the page summaries, which are far smaller.
     """
     landed = listing_pages.select("run_id", "page_no", "fetched_at", "http_status").dropDuplicates(
         ["run_id", "page_no"]
     )
-    return _within_lookback(landed, run_stop_pages(page_summary(parsed), crawl_runs))
+    summary = page_summary(parsed).dropDuplicates(["run_id", "page_no"])
+    return _within_lookback(landed, run_stop_pages(summary, crawl_runs))
 
 
 def kept_parsed_pages(parsed: DataFrame, crawl_runs: DataFrame) -> DataFrame:

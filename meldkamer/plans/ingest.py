@@ -77,7 +77,8 @@ def run_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_lookback_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _pages(spark, tables_dir)
-    return IN.filter_lookback_pages(pages, PG.parse_pages(pages), S.read_crawl_runs(spark, tables_dir))
+    parsed = PG.parse_pages(pages, drop_copies=False)
+    return IN.filter_lookback_pages(pages, parsed, S.read_crawl_runs(spark, tables_dir))
 
 
 def dedupe_parsed_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
