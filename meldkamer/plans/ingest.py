complete_details: find fullest sightings without shuffling pages

Symptom: complete_details shuffled 402 MB for 0.06 GB of landed pages and stored incidents.
Evidence: 172 MB of it dropped copies of pages, with all their table rows; after that shuffle the pages lay at random, so combining equal incidents before the next one saved little (715,308 sightings left 600,452 rows).
Fix: copies of a page list the same detail lines and change no fullest sighting, so they stay in; each task first combines the sightings of its own pages.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 803 -> 733 s, shuffle 3.38 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.48 GB, longest task 32 -> 50 s, peak JVM execution memory of a task 672 -> 185 MB; at 6 GB of input CPU 3914 -> 3332 s, shuffle 26.17 -> 2.93 GB, spill 7.03 -> 0.00 GB, read 6.12 -> 8.77 GB, longest task 86 -> 131 s, peak JVM execution memory of a task 908 -> 503 MB; with hot keys, at 1 GB of input CPU 852 -> 701 s, shuffle 3.38 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.48 GB, longest task 36 -> 48 s, peak JVM execution memory of a task 672 -> 185 MB.

@@ -230,6 +230,16 @@ def collection_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CV.collection_coverage(_write(CV.page_spans(_parsed(spark, tables_dir)), "page-spans"))
 
 
+def fullest_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most detail lines that any fetched page lists for each incident key.
+
+    Copies of a page list the same lines, so they change no fullest sighting and
+    stay in: dropping them would shuffle every page.
+    """
+    parsed = PG.parse_pages(_pages(spark, tables_dir), drop_copies=False)
+    return IN.fullest_sightings(PG.assemble_incidents(parsed))
+
+
 def complete_details(spark: SparkSession, tables_dir: str, corrected_dir: str | None = None) -> DataFrame:
     """Give stored incidents the detail lines of their fullest sighting; return the corrected rows.
 
@@ -237,7 +247,7 @@ def complete_details(spark: SparkSession, tables_dir: str, corrected_dir: str |
     ``corrected_dir``, a new folder by default, and the old one stays as it is: a stop
     loses nothing.  Point the jobs at the new table once this returns.
     """
-    fullest = _write(IN.fullest_sightings(PG.assemble_incidents(_parsed(spark, tables_dir))), "fullest-sightings")
+    fullest = _write(fullest_sightings(spark, tables_dir), "fullest-sightings")
     stored = S.read_incidents(spark, tables_dir)
     changes = _write(IN.detail_corrections(stored, fullest), "detail-corrections")
     corrected = IN.with_corrections(stored, changes)

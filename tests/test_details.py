@@ -24,7 +24,8 @@ def test_takes_the_fullest_sighting(spark, tmp_path):
     runs_frame(spark, [(1, fetched, "days", 1, None)]).write.parquet(S.table_path(tables, "crawl_runs"))
     incidents_frame(spark, stored).write.parquet(S.table_path(tables, "incidents"))
     for folder in (tables, again):
-        pages.write.parquet(S.table_path(folder, "listing_pages"))
+        # Every page landed twice.
+        pages.union(pages).repartition(3).write.parquet(S.table_path(folder, "listing_pages"))
 
     got = {tuple(r) for r in complete_details(spark, tables, again).collect()}
     assert got == {(1, "1\n2", 1, 2), (4, "1", 0, 1), (5, "1", 0, 1)}
