complete_details: shuffle only the stored days that pages list

Symptom: complete_details still shuffled 184 MB, most of it stored incidents that no fetched page lists.
Evidence: all 991,321 stored incidents went through two shuffles (57 and 90 MB) to look for sightings and to set new details, though only 46,891 of them lie on days for which a page lists detail lines.
Fix: incidents of other days are copied to the corrected table as they are; the list of days is broadcast, and the calendar bounds it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 803 -> 733 s, shuffle 3.38 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.48 GB, longest task 32 -> 50 s, peak JVM execution memory of a task 672 -> 185 MB; at 6 GB of input CPU 3914 -> 3332 s, shuffle 26.17 -> 2.93 GB, spill 7.03 -> 0.00 GB, read 6.12 -> 8.77 GB, longest task 86 -> 131 s, peak JVM execution memory of a task 908 -> 503 MB; with hot keys, at 1 GB of input CPU 852 -> 701 s, shuffle 3.38 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.48 GB, longest task 36 -> 48 s, peak JVM execution memory of a task 672 -> 185 MB.

@@ -157,6 +157,18 @@ def fullest_sightings(incidents: DataFrame) -> DataFrame:
     return incidents.groupBy(*KEY).agg(F.min_by("details", order).alias("fullest"))
 
 
+def split_by_listed_day(stored: DataFrame, fullest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored incidents of the days on which a sighting has detail lines, and all others.
+
+    Only the first can need corrections, so the rest of a long history takes part in no
+    shuffle.  The days are broadcast: the calendar bounds them, not the number of incidents.
+    """
+    day = F.to_date("timestamp").alias("listed_day")
+    days = F.broadcast(fullest.where(F.size("fullest") > 0).select(day).distinct())
+    listed = F.to_date(stored["timestamp"]) == days["listed_day"]
+    return stored.join(days, listed, "left_semi"), stored.join(days, listed, "left_anti")
+
+
 def detail_corrections(stored: DataFrame, fullest: DataFrame) -> DataFrame:
     """Stored incidents whose fullest sighting has more detail lines than they have."""
     before = F.size(F.filter(F.split(F.coalesce("details", F.lit("")), "\n", -1), lambda line: line != ""))

@@ -248,8 +248,8 @@ def complete_details(spark: SparkSession, tables_dir: str, corrected_dir: str |
     loses nothing.  Point the jobs at the new table once this returns.
     """
     fullest = _write(fullest_sightings(spark, tables_dir), "fullest-sightings")
-    stored = S.read_incidents(spark, tables_dir)
-    changes = _write(IN.detail_corrections(stored, fullest), "detail-corrections")
-    corrected = IN.with_corrections(stored, changes)
+    listed, others = IN.split_by_listed_day(S.read_incidents(spark, tables_dir), fullest)
+    changes = _write(IN.detail_corrections(listed, fullest), "detail-corrections")
+    corrected = IN.with_corrections(listed, changes).unionByName(others)
     corrected.write.parquet(S.table_path(corrected_dir or fresh_folder(spark, "corrected"), "incidents"))
     return changes
