dedupe_parsed_incidents: shuffle incidents instead of table rows

Symptom: dedupe_parsed_incidents shuffled 256 MB for 0.02 GB of landed pages.
Evidence: 172 MB of it dropped copies of pages right after tokenizing, with every raw row of every table on the page.
Fix: incidents are assembled first, in the task that read the page, and only they go through that shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 874 -> 803 s, shuffle 2.83 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 43 -> 60 s, peak JVM execution memory of a task 672 -> 353 MB; at 6 GB of input CPU 4418 -> 3766 s, shuffle 17.29 -> 11.15 GB, spill 7.03 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 126 -> 158 s, peak JVM execution memory of a task 908 -> 472 MB; with hot keys, at 1 GB of input CPU 789 -> 776 s, shuffle 2.83 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 38 -> 59 s, peak JVM execution memory of a task 672 -> 353 MB.

@@ -82,7 +82,9 @@ def filter_lookback_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_parsed_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return IN.dedupe_parsed_incidents(_parsed(spark, tables_dir))
+    # Copies of pages are dropped once incidents are assembled: those are smaller than all table rows.
+    parsed = PG.parse_pages(_pages(spark, tables_dir), drop_copies=False).select(*PG.PAGE_COLUMNS, "incidents")
+    return IN.dedupe_parsed_incidents(parsed.dropDuplicates(["run_id", "page_no"]))
 
 
 def _stored_near(spark: SparkSession, tables_dir: str, parsed: DataFrame) -> DataFrame:
